@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what the reports return, used by the tests."""
+
+ORACLES: dict[str, str] = {}
