@@ -67,7 +67,7 @@ def sort_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def first_per_key(spark: SparkSession, root: str) -> DataFrame:
     """One bar per (symbol, date) of the latest run: the smallest measures win, nulls last."""
-    return cleaning.first_per_key(typed_batch(_batch(spark, root)).select(*BAR_COLUMNS))
+    return cleaning.first_per_key(typed_batch(_batch(spark, root)).select(*BAR_COLUMNS)).select(*BAR_COLUMNS)
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
