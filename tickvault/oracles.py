@@ -1,3 +1,309 @@
-"""Reference SQL (DuckDB dialect) stating what the reports return, used by the tests."""
+"""Reference SQL (DuckDB dialect) stating what the reports and loads return.
 
-ORACLES: dict[str, str] = {}
+Each entry is an independent, set-based statement of a job's result over the
+stored tables (registered as views under their names). The tests run both the
+job and its statement and compare the rows. The statements share a few
+building blocks: typing of text bars, the latest complete snapshot run, and
+the global and per-symbol checkpoints.
+"""
+
+_NUMERAL = r"-?[0-9]+(\.[0-9]+)?"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?"
+_RUN_PATH = r"^(.*?csv_output_(.*?)\.csv)(.*)$"
+
+
+def _price(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL OR {c} IN ('', 'NaN') THEN NULL "
+        f"WHEN regexp_full_match({c}, '{_NUMERAL}') THEN TRY_CAST({c} AS DECIMAL(18,4)) END"
+    )
+
+
+def _volume(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL OR {c} IN ('', 'NaN') THEN NULL "
+        f"WHEN regexp_full_match({c}, '{_NUMERAL}') THEN TRY_CAST(TRY_CAST({c} AS DECIMAL(38,0)) AS BIGINT) END"
+    )
+
+
+def _ok(c: str, value: str) -> str:
+    return f"({c} IS NULL OR {c} IN ('', 'NaN') OR {value} IS NOT NULL)"
+
+
+_DATE_VALUE = (
+    f"CASE WHEN regexp_full_match(date, '{_DATE}') "
+    "THEN CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+
+
+def typed(source: str, keep: str = "") -> str:
+    """CTE body: rows of ``source`` that type cleanly, typed, with ``keep`` columns."""
+    extra = f", {keep}" if keep else ""
+    ok = " AND ".join(
+        [f"({_DATE_VALUE}) IS NOT NULL"]
+        + [_ok(c, _price(c)) for c in ("open", "high", "low", "close")]
+        + [_ok("volume", _volume("volume")), "symbol IS NOT NULL", "length(symbol) <= 255"]
+    )
+    return (
+        f"SELECT {_DATE_VALUE} AS date, {_price('open')} AS open, {_price('high')} AS high, "
+        f"{_price('low')} AS low, {_price('close')} AS close, {_volume('volume')} AS volume, symbol{extra} "
+        f"FROM {source} WHERE {ok}"
+    )
+
+
+def fault(source: str = "raw_bars") -> str:
+    """Expression: first failing column of a text bar row, or null."""
+    return (
+        f"CASE WHEN ({_DATE_VALUE}) IS NULL THEN 'date' "
+        + "".join(f"WHEN NOT {_ok(c, _price(c))} THEN '{c}' " for c in ("open", "high", "low", "close"))
+        + f"WHEN NOT {_ok('volume', _volume('volume'))} THEN 'volume' "
+        "WHEN symbol IS NULL OR length(symbol) > 255 THEN 'symbol' END"
+    )
+
+
+SNAPSHOT_CTES = f"""
+objs0 AS (
+  SELECT path, modified_at,
+         regexp_extract(path, '{_RUN_PATH}', 1) AS location,
+         regexp_extract(path, '{_RUN_PATH}', 2) AS run_id,
+         regexp_extract(path, '{_RUN_PATH}', 3) AS rest
+  FROM snapshot_files WHERE regexp_matches(path, '{_RUN_PATH}')
+), objs AS (
+  SELECT * FROM objs0 WHERE rest = '' OR starts_with(rest, '/')
+), runs AS (
+  SELECT location, run_id, bool_or(rest = '') AS single, bool_or(rest = '/_SUCCESS') AS marker,
+         count(*) AS objects, max(modified_at) AS last_modified,
+         sum(CASE WHEN rest = '' OR (ends_with(rest, '.csv') AND strpos(substr(rest, 2), '/') = 0) THEN 1 ELSE 0 END) AS csv_files
+  FROM objs GROUP BY location, run_id
+), complete_runs AS (
+  SELECT * FROM runs WHERE single OR marker
+), run_files AS (
+  SELECT o.path, o.run_id FROM objs o JOIN complete_runs c USING (location, run_id)
+  WHERE o.rest = '' OR (ends_with(o.rest, '.csv') AND strpos(substr(o.rest, 2), '/') = 0)
+), latest AS (
+  SELECT run_id, location, csv_files FROM complete_runs ORDER BY run_id DESC LIMIT 1
+), batch_rows AS (
+  SELECT r.* FROM snapshot_rows r JOIN run_files f USING (path) WHERE f.run_id = (SELECT run_id FROM latest)
+)"""
+
+CUTOFF = "(SELECT max(high_water) FROM load_marks WHERE symbol IS NULL)"
+
+FIRST_PER_KEY = """
+  SELECT date, open, high, low, close, volume, symbol FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date
+      ORDER BY open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS rn
+    FROM {src}) x WHERE rn = 1"""
+
+FILLED = "SELECT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol{extra} FROM {src}"
+
+
+def _batch_load(cutoff_filter: str) -> str:
+    return f"""
+WITH {SNAPSHOT_CTES},
+typed_rows AS ({typed('batch_rows')}),
+filled AS ({FILLED.format(src='typed_rows', extra='')}),
+after AS (SELECT f.* FROM filled f {cutoff_filter}),
+firsts AS ({FIRST_PER_KEY.format(src='after')}),
+keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol),
+new_syms AS (
+  SELECT symbol, (SELECT coalesce(max(stock_id), 0) FROM stock_table) + row_number() OVER (ORDER BY symbol) AS stock_id
+  FROM (SELECT DISTINCT symbol FROM firsts WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s
+), all_keys AS (SELECT * FROM keys UNION ALL SELECT * FROM new_syms),
+keyed AS (SELECT f.*, k.stock_id FROM firsts f JOIN all_keys k USING (symbol)),
+fresh AS (
+  SELECT * FROM keyed k WHERE NOT EXISTS (
+    SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = k.date)
+)
+SELECT symbol, CAST(stock_id AS BIGINT) AS stock_id,
+       CAST((SELECT coalesce(max(id), 0) FROM price_table) + row_number() OVER (ORDER BY stock_id, date) AS BIGINT) AS id,
+       date, open, high, low, close, volume
+FROM fresh"""
+
+
+_GLOBAL = f"WHERE {CUTOFF} IS NULL OR f.date > {CUTOFF}"
+_PER_SYMBOL = (
+    "LEFT JOIN (SELECT symbol, max(high_water) AS cutoff FROM load_marks WHERE symbol IS NOT NULL GROUP BY symbol) m "
+    "USING (symbol) WHERE m.cutoff IS NULL OR f.date > m.cutoff"
+)
+
+RAW_TYPED = f"typed_raw AS ({typed('raw_bars', 'source_file, landed_at')})"
+
+ORACLES: dict[str, str] = {
+    "null_profile": """
+SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM (
+  SELECT 'date' AS column_name, count(*) FILTER (WHERE date IS NULL) AS null_count, 1 AS o FROM raw_bars
+  UNION ALL SELECT 'open', count(*) FILTER (WHERE open IS NULL), 2 FROM raw_bars
+  UNION ALL SELECT 'high', count(*) FILTER (WHERE high IS NULL), 3 FROM raw_bars
+  UNION ALL SELECT 'low', count(*) FILTER (WHERE low IS NULL), 4 FROM raw_bars
+  UNION ALL SELECT 'close', count(*) FILTER (WHERE close IS NULL), 5 FROM raw_bars
+  UNION ALL SELECT 'volume', count(*) FILTER (WHERE volume IS NULL), 6 FROM raw_bars
+  UNION ALL SELECT 'symbol', count(*) FILTER (WHERE symbol IS NULL), 7 FROM raw_bars) x ORDER BY o""",
+    "filter_null": "SELECT date, open, high, low, close, volume, symbol, source_file FROM raw_bars WHERE open IS NULL",
+    "scan_raw_strings": "SELECT date, open, high, low, close, volume, symbol, source_file FROM raw_bars",
+    "write_raw_csv": "SELECT date, open, high, low, close, volume, symbol FROM raw_bars",
+    "scan_raw_typed": f"WITH {RAW_TYPED} SELECT * FROM typed_raw",
+    "quarantine_bad_bars": f"""
+SELECT * FROM (SELECT date, open, high, low, close, volume, symbol, source_file, {fault()} AS reason FROM raw_bars) x
+WHERE reason IS NOT NULL""",
+    "check_row_constraints": f"""
+SELECT 'null symbol' AS rule, source_file, date, symbol FROM raw_bars WHERE symbol IS NULL
+UNION ALL SELECT 'long symbol', source_file, date, symbol FROM raw_bars WHERE length(symbol) > 255
+UNION ALL SELECT 'null date', source_file, date, symbol FROM raw_bars WHERE ({_DATE_VALUE}) IS NULL""",
+    "dedupe_rows": f"""
+WITH {RAW_TYPED}
+SELECT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol, CAST(count(*) AS BIGINT) AS copies
+FROM typed_raw GROUP BY ALL""",
+    "clean_bars": f"""
+WITH {RAW_TYPED}
+SELECT DISTINCT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol FROM typed_raw""",
+    "text_variant_duplicates": f"""
+WITH t AS (
+  SELECT *, {_DATE_VALUE} AS d, {_price('open')} AS o, {_price('high')} AS h, {_price('low')} AS l,
+         {_price('close')} AS c, coalesce({_volume('volume')}, 0) AS v
+  FROM raw_bars WHERE ({fault()}) IS NULL
+)
+SELECT d AS date, o AS open, h AS high, l AS low, c AS close, v AS volume, symbol,
+       CAST(count(DISTINCT (date, open, high, low, close, volume, symbol)) AS BIGINT) AS variants
+FROM t GROUP BY d, o, h, l, c, v, symbol HAVING count(DISTINCT (date, open, high, low, close, volume, symbol)) >= 2""",
+    "clean_report": f"""
+WITH t AS (SELECT *, {fault()} AS fault FROM raw_bars),
+ty AS ({typed('raw_bars', 'source_file')})
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE fault IS NOT NULL) AS BIGINT) AS rows_bad,
+       CAST(count(*) FILTER (WHERE fault IS NULL AND {_volume('volume')} IS NULL) AS BIGINT) AS volumes_filled,
+       CAST(coalesce((SELECT count(*) FROM (SELECT DISTINCT date, open, high, low, close, coalesce(volume, 0), symbol
+                      FROM ty WHERE ty.source_file = t.source_file)), 0) AS BIGINT) AS bars_kept
+FROM t GROUP BY source_file""",
+    "high_water_mark": f"SELECT max({_DATE_VALUE}) AS high_water FROM raw_bars",
+    "symbol_high_water": f"""
+SELECT symbol, max({_DATE_VALUE}) AS high_water FROM raw_bars
+WHERE symbol IS NOT NULL AND ({_DATE_VALUE}) IS NOT NULL GROUP BY symbol""",
+    "filter_after_cutoff": f"""
+WITH {RAW_TYPED}
+SELECT date, open, high, low, close, volume, symbol, source_file FROM typed_raw f {_GLOBAL}""",
+    "filter_after_symbol_cutoff": f"""
+WITH {RAW_TYPED}
+SELECT date, open, high, low, close, volume, symbol, source_file FROM typed_raw f {_PER_SYMBOL}""",
+    "distinct_symbols": f"WITH {RAW_TYPED} SELECT DISTINCT symbol FROM typed_raw f {_GLOBAL}",
+    "read_checkpoint": "SELECT symbol, max(high_water) AS high_water FROM load_marks GROUP BY symbol",
+    "stalled_symbols": f"""
+SELECT symbol, max(high_water) AS last_high, {CUTOFF} AS overall,
+       CAST(date_diff('day', max(high_water), {CUTOFF}) AS INTEGER) AS behind_days
+FROM load_marks WHERE symbol IS NOT NULL GROUP BY symbol HAVING max(high_water) < {CUTOFF}""",
+    "late_bars": f"""
+WITH {RAW_TYPED}
+SELECT DISTINCT ON (a.symbol, a.date, a.source_file) a.symbol, a.date, a.source_file, a.landed_at,
+       (SELECT max(b.date) FROM typed_raw b WHERE b.symbol = a.symbol AND b.landed_at < a.landed_at) AS prior_high
+FROM typed_raw a
+WHERE EXISTS (SELECT 1 FROM typed_raw b WHERE b.symbol = a.symbol AND b.landed_at < a.landed_at AND b.date > a.date)""",
+    "new_prices": f"""
+WITH {RAW_TYPED},
+keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol)
+SELECT DISTINCT t.symbol, t.date FROM typed_raw t LEFT JOIN keys k USING (symbol)
+WHERE k.stock_id IS NULL OR NOT EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = t.date)""",
+    "lost_corrections": f"""
+WITH {RAW_TYPED},
+bars AS (SELECT DISTINCT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol FROM typed_raw),
+keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol)
+SELECT b.date, b.open, b.high, b.low, b.close, b.volume, b.symbol FROM bars b JOIN keys k USING (symbol)
+WHERE EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = b.date)
+  AND NOT EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = b.date
+    AND p.open IS NOT DISTINCT FROM b.open AND p.high IS NOT DISTINCT FROM b.high AND p.low IS NOT DISTINCT FROM b.low
+    AND p.close IS NOT DISTINCT FROM b.close AND p.volume IS NOT DISTINCT FROM b.volume)""",
+    "preview": """
+SELECT date, open, high, low, close, volume, symbol, source_file, landed_at FROM raw_bars
+ORDER BY landed_at NULLS FIRST, source_file NULLS FIRST, symbol NULLS FIRST, date NULLS FIRST, open NULLS FIRST,
+         high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST LIMIT 20""",
+    "new_price_rows": f"""
+WITH {RAW_TYPED},
+filled AS (SELECT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol, landed_at FROM typed_raw),
+after AS (SELECT * FROM filled f {_GLOBAL}),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at,
+      open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS rn
+    FROM after) x WHERE rn = 1),
+keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol),
+new_syms AS (
+  SELECT symbol, (SELECT coalesce(max(stock_id), 0) FROM stock_table) + row_number() OVER (ORDER BY symbol) AS stock_id
+  FROM (SELECT DISTINCT symbol FROM firsts WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s),
+all_keys AS (SELECT * FROM keys UNION ALL SELECT * FROM new_syms)
+SELECT CAST(k.stock_id AS BIGINT) AS stock_id, f.date, f.open, f.high, f.low, f.close, f.volume, f.symbol
+FROM firsts f JOIN all_keys k USING (symbol)""",
+    # snapshot store
+    "list_snapshot_files": f"""
+SELECT path, regexp_extract(path, '[^/]*$') AS name,
+       CASE WHEN contains(path, 'csv_output_') THEN regexp_extract(path, '{_RUN_PATH}', 2) END AS run_id
+FROM snapshot_files WHERE ends_with(path, '.csv')""",
+    "latest_file_by_name": """
+SELECT path, regexp_extract(path, '[^/]*$') AS name FROM snapshot_files WHERE ends_with(path, '.csv')
+ORDER BY regexp_extract(path, '[^/]*$') DESC, path DESC LIMIT 1""",
+    "latest_complete_run": f"WITH {SNAPSHOT_CTES} SELECT run_id, location, CAST(csv_files AS INTEGER) AS csv_files FROM latest",
+    "incomplete_runs": f"""
+WITH {SNAPSHOT_CTES}
+SELECT run_id, location AS folder, CAST(objects AS BIGINT) AS objects, last_modified FROM runs WHERE NOT (single OR marker)""",
+    "union_layouts": f"""
+WITH {SNAPSHOT_CTES}
+SELECT f.run_id, r.path, r.line_no, r.date, r.open, r.high, r.low, r.close, r.volume, r.symbol
+FROM snapshot_rows r JOIN run_files f USING (path)""",
+    "scan_latest_snapshot": f"""
+WITH {SNAPSHOT_CTES}
+SELECT path, line_no, date, open, high, low, close, volume, symbol FROM batch_rows""",
+    "first_per_key": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
+filled AS ({FILLED.format(src='typed_rows', extra='')})
+{FIRST_PER_KEY.format(src='filled')}""",
+    "sort_bars": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
+filled AS ({FILLED.format(src='typed_rows', extra='')})
+SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY date, open ASC NULLS LAST, high ASC NULLS LAST,
+  low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS INTEGER) AS seq FROM filled""",
+    "batch_counts": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
+after AS (SELECT * FROM typed_rows f {_GLOBAL})
+SELECT CAST((SELECT count(*) FROM batch_rows) AS BIGINT) AS rows_read,
+       CAST((SELECT count(*) FROM typed_rows) AS BIGINT) AS rows_typed,
+       CAST((SELECT count(*) FROM after) AS BIGINT) AS rows_after_cutoff,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT symbol, date FROM after)) AS BIGINT) AS rows_offered""",
+    "lookup_stock_id": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows', 'path, line_no')}),
+keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol)
+SELECT t.path, t.line_no, t.symbol, t.date, CAST(k.stock_id AS BIGINT) AS stock_id FROM typed_rows t LEFT JOIN keys k USING (symbol)""",
+    "new_symbols": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')})
+SELECT DISTINCT symbol FROM typed_rows WHERE symbol NOT IN (SELECT symbol FROM stock_table)""",
+    "assign_stock_ids": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')})
+SELECT symbol, CAST((SELECT coalesce(max(stock_id), 0) FROM stock_table) + row_number() OVER (ORDER BY symbol) AS BIGINT) AS stock_id
+FROM (SELECT DISTINCT symbol FROM typed_rows WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s""",
+    "load_stocks": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
+after AS (SELECT * FROM typed_rows f {_GLOBAL})
+SELECT stock_id, symbol FROM stock_table
+UNION ALL
+SELECT CAST((SELECT coalesce(max(stock_id), 0) FROM stock_table) + row_number() OVER (ORDER BY symbol) AS BIGINT), symbol
+FROM (SELECT DISTINCT symbol FROM after WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s""",
+    "advance_checkpoint": f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
+after AS (SELECT * FROM typed_rows f {_GLOBAL})
+SELECT symbol, max(date) AS high_water FROM after GROUP BY symbol
+UNION ALL SELECT NULL, max(date) FROM after HAVING count(*) > 0""",
+    "load_increment": _batch_load(_GLOBAL),
+    "load_increment_by_symbol": _batch_load(_PER_SYMBOL),
+    "replay_without_checkpoint": _batch_load(""),
+    # warehouse checks
+    "orphan_prices": """
+SELECT * FROM price_table p WHERE p.stock_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stock_table s WHERE s.stock_id = p.stock_id)""",
+    "duplicate_keys": """
+SELECT 'stock_table' AS table_name, 'stock_id' AS key_name, CAST(stock_id AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS copies
+FROM stock_table WHERE stock_id IS NOT NULL GROUP BY stock_id HAVING count(*) > 1
+UNION ALL SELECT 'stock_table', 'symbol', symbol, count(*) FROM stock_table WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
+UNION ALL SELECT 'price_table', 'id', CAST(id AS VARCHAR), count(*) FROM price_table WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'price_table', 'stock_id,date', CAST(stock_id AS VARCHAR) || ',' || strftime(date, '%Y-%m-%d'), count(*)
+FROM price_table WHERE stock_id IS NOT NULL AND date IS NOT NULL GROUP BY stock_id, date HAVING count(*) > 1""",
+    # quotes
+    "dedupe_watchlist": """
+SELECT run_id, symbol, CAST(count(*) AS BIGINT) AS requests, min(request_id) AS first_request_id
+FROM watchlist WHERE symbol IS NOT NULL GROUP BY run_id, symbol""",
+}
+
+ORACLES["write_snapshot"] = ORACLES["clean_bars"]
