@@ -25,6 +25,7 @@ ERROR_KEY = "Error Message"
 FIELD_KEYS = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
 FIELD_COLUMNS = dict(zip(FIELD_KEYS, MEASURE_COLUMNS))
 NO_DATA_MESSAGE = "No data available"
+NO_RESPONSE = "no response"
 DEFAULT_FUNCTION = "TIME_SERIES_DAILY"
 DEFAULT_OUTPUTSIZE = "full"
 
