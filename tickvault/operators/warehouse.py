@@ -120,18 +120,20 @@ class Warehouse:
         return f"{self.root}/{table}.parquet"
 
     # -- reading -------------------------------------------------------------
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        """The stored table, or an empty one with its schema when it was never created."""
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
     def stocks(self) -> DataFrame:
-        return self.spark.read.schema(STOCK_SCHEMA).parquet(self.path(STOCKS))
+        return self._read(STOCKS, STOCK_SCHEMA)
 
     def prices(self) -> DataFrame:
-        return (
-            self.spark.read.schema(_STORED_PRICE_SCHEMA)
-            .parquet(self.path(PRICES))
-            .select(*PRICE_COLUMNS_OUT)
-        )
+        return self._read(PRICES, _STORED_PRICE_SCHEMA).select(*PRICE_COLUMNS_OUT)
 
     def marks(self) -> DataFrame:
-        return self.spark.read.schema(MARK_SCHEMA).parquet(self.path(MARKS))
+        return self._read(MARKS, MARK_SCHEMA)
 
     # -- schema --------------------------------------------------------------
     def create_tables(self) -> list[str]:

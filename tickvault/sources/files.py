@@ -27,11 +27,15 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
 }
+# An unquoted empty field is null and a quoted one ("") is empty text. Spark
+# compares every field with ``nullValue``, so reading uses a marker no landed
+# value holds; the CSV parser still turns unquoted empty fields into it.
+_NULL_MARKER = "\u0000null\u0000"
 _READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "emptyValue": "",
-    "nullValue": None,
+    "nullValue": _NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -67,6 +71,11 @@ def write_csv(df: DataFrame, path: str, columns: list[str] = BAR_COLUMNS, mode:
     _as_text(df, columns).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
+def csv_read_options() -> dict:
+    """Reader options that bind text exactly as :func:`write_csv` wrote it."""
+    return {k: v for k, v in _READ_OPTIONS.items() if v is not None and k not in ("enforceSchema", "mode")}
+
+
 def read_csv_strings(spark: SparkSession, path: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
     """Reads headed CSV files with every column as text, bound by header name.
 
