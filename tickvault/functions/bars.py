@@ -49,6 +49,18 @@ def parse_date_text(c) -> Column:
     )
 
 
+def date_text_after(cutoff, c="date") -> Column:
+    """A pushable text pre-filter for "bar date after ``cutoff``".
+
+    ``yyyy-MM-dd`` text sorts like the dates it names, so every row whose
+    date types and lies after ``cutoff`` has text greater than the cutoff's
+    text. The filter compares raw text only, which lets Parquet skip row
+    groups by their min/max statistics; the exact typed comparison still has
+    to follow (the pre-filter also keeps some rows that will not type).
+    """
+    return _col(c) > F.lit(cutoff.isoformat())
+
+
 def is_missing_text(c) -> Column:
     c = _col(c)
     return c.isNull() | c.isin(*MISSING_TEXTS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.bars import (
+    date_text_after,
     measure_value,
     parse_date_text,
     quarantined_bars,
@@ -113,9 +114,12 @@ def parse_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_after_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Typed landed rows dated after the overall checkpoint, with ``source_file``."""
-    marks = read_table(spark, root, "load_marks")
-    bars = typed_bars(_raw(spark, root).select(*BAR_COLUMNS, "source_file"))
-    return incremental.after_cutoff(bars, incremental.global_cutoff(marks))
+    cutoff = incremental.global_cutoff(read_table(spark, root, "load_marks"))
+    raw = _raw(spark, root)
+    if cutoff is not None:
+        raw = raw.where(date_text_after(cutoff))
+    bars = typed_bars(raw.select(*BAR_COLUMNS, "source_file"))
+    return incremental.after_cutoff(bars, cutoff)
 
 
 def filter_after_symbol_cutoff(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.functions.bars import typed_bars
+from tickvault.functions.bars import date_text_after, typed_bars
 from tickvault.operators import clean as cleaning
 from tickvault.operators import warehouse as wh
 from tickvault.operators.incremental import global_cutoff, new_marks
@@ -142,8 +142,10 @@ def new_price_rows(spark: SparkSession, root: str) -> DataFrame:
 
     raw = read_table(spark, root, "raw_bars")
     marks = read_table(spark, root, "load_marks")
-    bars = fill_volume(typed_bars(raw.select(*BAR_COLUMNS, "landed_at")))
     cut = global_cutoff(marks)
+    if cut is not None:
+        raw = raw.where(date_text_after(cut))
+    bars = fill_volume(typed_bars(raw.select(*BAR_COLUMNS, "landed_at")))
     if cut is not None:
         bars = bars.where(F.col("date") > F.lit(cut))
     batch = cleaning.first_landed(bars).drop("landed_at")

@@ -78,12 +78,20 @@ def lookup_stock_id(bars: DataFrame, stocks: DataFrame) -> DataFrame:
 
 
 def stored_price_keys(prices: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
-    """Stored (stock_id, date) keys within [first, last], read with partition pruning."""
+    """Stored (stock_id, date) keys within [first, last].
+
+    When ``prices`` carries the ``year`` partition column the same range is
+    also stated on it, so only the partitions of those years are listed and read.
+    """
     keys = prices
     if first is not None:
         keys = keys.where(F.col("date") >= F.lit(first))
+        if "year" in prices.columns:
+            keys = keys.where(F.col("year") >= F.lit(first.year))
     if last is not None:
         keys = keys.where(F.col("date") <= F.lit(last))
+        if "year" in prices.columns:
+            keys = keys.where(F.col("year") <= F.lit(last.year))
     return keys.select("stock_id", "date")
 
 
@@ -129,8 +137,10 @@ class Warehouse:
     def stocks(self) -> DataFrame:
         return self._read(STOCKS, STOCK_SCHEMA)
 
-    def prices(self) -> DataFrame:
-        return self._read(PRICES, _STORED_PRICE_SCHEMA).select(*PRICE_COLUMNS_OUT)
+    def prices(self, with_year: bool = False) -> DataFrame:
+        """The fact table; ``with_year`` keeps the ``year`` partition column for pruning."""
+        stored = self._read(PRICES, _STORED_PRICE_SCHEMA)
+        return stored if with_year else stored.select(*PRICE_COLUMNS_OUT)
 
     def marks(self) -> DataFrame:
         return self._read(MARKS, MARK_SCHEMA)
@@ -247,15 +257,14 @@ class Warehouse:
         new_stocks = assign_stock_ids(batch, self.stocks())
         if not add_symbols:
             new_stocks = new_stocks.where(F.lit(False))
-        new_stocks = new_stocks.checkpoint(eager=True)
         if not new_stocks.isEmpty():
             self.append_stocks(new_stocks)
         if stop_after_stocks:
             return LoadResult(new_stocks, None, None)
 
         keyed = batch.join(stock_keys(self.stocks()), "symbol")
-        facts = assign_price_ids(missing_facts(keyed, self.prices()), self.prices())
-        facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS).checkpoint(eager=True)
+        facts = assign_price_ids(missing_facts(keyed, self.prices(with_year=True)), self.prices())
+        facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS)
         if not facts.isEmpty():
             self.append_prices(facts)
 

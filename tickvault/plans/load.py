@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.bars import fill_volume, quarantined_bars, type_bars
+from tickvault.functions.bars import date_text_after, fill_volume, quarantined_bars, type_bars
 from tickvault.operators.clean import first_landed, first_per_key
 from tickvault.operators.ids import number_rows
 from tickvault.operators.incremental import after_cutoff, after_symbol_cutoff, global_cutoff, symbol_cutoffs
@@ -68,8 +68,18 @@ def batch_counts(rows: DataFrame, marks: DataFrame, scope: str = "global") -> Da
 
 
 def prepare_batch(rows: DataFrame, marks: DataFrame, scope: str = "global") -> DataFrame:
-    """The load batch of snapshot rows: typed, filled, cut off, one row per (symbol, date)."""
-    bars = apply_cutoff(typed_batch(rows), marks, scope)
+    """The load batch of snapshot rows: typed, filled, cut off, one row per (symbol, date).
+
+    With a global cutoff the date text is pre-filtered first, so the scan of
+    the rows can skip what is older than the checkpoint.
+    """
+    if scope == "global":
+        cut = global_cutoff(marks)
+        if cut is not None:
+            rows = rows.where(date_text_after(cut))
+        bars = after_cutoff(typed_batch(rows), cut)
+    else:
+        bars = apply_cutoff(typed_batch(rows), marks, scope)
     return first_per_key(bars.select(*BAR_COLUMNS))
 
 
