@@ -115,6 +115,8 @@ class LoadResult:
     stocks: DataFrame
     facts: DataFrame
     marks: DataFrame | None
+    unknown_symbols: DataFrame | None = None
+    counts: dict | None = None
 
 
 class Warehouse:
@@ -255,7 +257,9 @@ class Warehouse:
         self.create_tables()
         batch = batch.checkpoint(eager=True)
         new_stocks = assign_stock_ids(batch, self.stocks())
+        unknown = None
         if not add_symbols:
+            unknown = new_symbols(batch, self.stocks()).checkpoint(eager=True)
             new_stocks = new_stocks.where(F.lit(False))
         if not new_stocks.isEmpty():
             self.append_stocks(new_stocks)
@@ -275,4 +279,4 @@ class Warehouse:
                 written = written.where(F.col("symbol").isNull())
             written = written.checkpoint(eager=True)
             self.append_marks(written, run_id)
-        return LoadResult(new_stocks, facts, written)
+        return LoadResult(new_stocks, facts, written, unknown)

@@ -93,7 +93,8 @@ def load_snapshot(
 ) -> LoadResult:
     """Loads the latest complete snapshot run into ``warehouse``.
 
-    Quarantines the rows that do not type, applies the checkpoint of
+    Quarantines the rows that do not type, counts the batch's rows (read,
+    typed, after the cutoff, offered; in ``result.counts``), applies the checkpoint of
     ``scope`` (``"global"``, ``"symbol"`` or ``"none"`` when the checkpoint is
     lost), keeps one row per (symbol, date), appends new symbols and facts, and
     then the checkpoint rows for a non-empty batch.
@@ -102,9 +103,12 @@ def load_snapshot(
     warehouse.create_tables()
     batch_rows = latest_batch_rows(listing, rows)
     warehouse.append_quarantine(quarantined_bars(batch_rows.select(*BAR_COLUMNS, "path", "line_no")), run_id)
+    counts = batch_counts(batch_rows, warehouse.marks(), scope).collect()[0].asDict()
     batch = prepare_batch(batch_rows, warehouse.marks(), scope)
     marks = {"global": "global", "symbol": "symbol", "none": "global"}[scope]
-    return warehouse.load(batch, run_id, marks=marks, stop_after_stocks=stop_after_stocks)
+    result = warehouse.load(batch, run_id, marks=marks, stop_after_stocks=stop_after_stocks)
+    result.counts = counts
+    return result
 
 
 def first_load(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> LoadResult:
