@@ -46,7 +46,7 @@ def test_runs(spark):
     assert "cleaned_data/csv_output_20241016_010000.csv" in files
     assert not any("20241019" in p for p in files)
     names = {r["path"]: r["run_id"] for r in store.csv_objects(listing).collect()}
-    assert "cleaned_data/notes.txt" not in names and len(names) == 8
+    assert "cleaned_data/notes.txt" not in names and len(names) == 7
 
 
 def test_load_reads_every_part_of_the_latest_run(spark, scratch):
