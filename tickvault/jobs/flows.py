@@ -94,7 +94,7 @@ def rerun_load(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "snapshot_rows")
     load.load_snapshot(wh, listing, rows, "global", run_id="interrupted", stop_after_stocks=True)
     load.load_snapshot(wh, listing, rows, "global")
-    stocks = wh.stocks().groupBy("symbol").agg(F.min("stock_id").alias("stock_id"))
+    stocks = wh.stocks().groupBy("stock_id").agg(F.min("symbol").alias("symbol"))
     return wh.prices().join(stocks, "stock_id", "left").select(
         "id", "symbol", "date", *MEASURE_COLUMNS
     )

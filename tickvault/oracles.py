@@ -307,3 +307,92 @@ FROM watchlist WHERE symbol IS NOT NULL GROUP BY run_id, symbol""",
 }
 
 ORACLES["write_snapshot"] = ORACLES["clean_bars"]
+ORACLES["stream_clean"] = ORACLES["clean_bars"]
+
+_FIRST_LANDED = f"""
+{RAW_TYPED},
+filled AS (SELECT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol, landed_at FROM typed_raw),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at,
+      open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS rn
+    FROM filled) x WHERE rn = 1)"""
+
+ORACLES["first_load"] = f"""
+WITH {_FIRST_LANDED},
+stocks AS (SELECT symbol, row_number() OVER (ORDER BY symbol) AS stock_id FROM (SELECT DISTINCT symbol FROM firsts) s)
+SELECT f.symbol, CAST(s.stock_id AS BIGINT) AS stock_id,
+       CAST(row_number() OVER (ORDER BY s.stock_id, f.date) AS BIGINT) AS id,
+       f.date, f.open, f.high, f.low, f.close, f.volume
+FROM firsts f JOIN stocks s USING (symbol)"""
+
+ORACLES["load_prices"] = f"""
+WITH {_FIRST_LANDED},
+keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol),
+fresh AS (
+  SELECT f.*, k.stock_id FROM firsts f JOIN keys k USING (symbol)
+  WHERE NOT EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = f.date))
+SELECT CAST((SELECT coalesce(max(id), 0) FROM price_table) + row_number() OVER (ORDER BY stock_id, date) AS BIGINT) AS id,
+       CAST(stock_id AS BIGINT) AS stock_id, date, open, high, low, close, volume
+FROM fresh"""
+
+ORACLES["unknown_symbols"] = f"""
+WITH {RAW_TYPED}
+SELECT DISTINCT symbol FROM typed_raw WHERE symbol NOT IN (SELECT symbol FROM stock_table)"""
+
+ORACLES["assign_price_ids"] = f"SELECT id, stock_id, date FROM ({_batch_load(_GLOBAL)})"
+
+ORACLES["rerun_load"] = f"""
+SELECT p.id, s.symbol, p.date, p.open, p.high, p.low, p.close, p.volume
+FROM price_table p LEFT JOIN (SELECT stock_id, min(symbol) AS symbol FROM stock_table GROUP BY stock_id) s USING (stock_id)
+UNION ALL
+SELECT id, symbol, date, open, high, low, close, volume FROM ({_batch_load(_GLOBAL)})"""
+
+ORACLES["warehouse_integrity"] = """
+WITH keys AS (SELECT symbol, stock_id FROM stock_table)
+SELECT 'duplicate stock_id' AS check_name, CAST(count(*) AS BIGINT) AS violations FROM (
+  SELECT stock_id FROM stock_table WHERE stock_id IS NOT NULL GROUP BY stock_id HAVING count(*) > 1)
+UNION ALL SELECT 'duplicate symbol', count(*) FROM (
+  SELECT symbol FROM stock_table WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1)
+UNION ALL SELECT 'duplicate id', count(*) FROM (
+  SELECT id FROM price_table WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'duplicate stock_id,date', count(*) FROM (
+  SELECT stock_id, date FROM price_table WHERE stock_id IS NOT NULL AND date IS NOT NULL
+  GROUP BY stock_id, date HAVING count(*) > 1)
+UNION ALL SELECT 'orphan stock_id', count(*) FROM price_table p
+  WHERE p.stock_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stock_table s WHERE s.stock_id = p.stock_id)
+UNION ALL SELECT 'null symbol', count(*) FROM stock_table WHERE symbol IS NULL
+UNION ALL SELECT 'long symbol', count(*) FROM stock_table WHERE length(symbol) > 255
+UNION ALL SELECT 'null date', count(*) FROM price_table WHERE date IS NULL"""
+
+ORACLES["create_tables"] = """
+SELECT * FROM (VALUES
+  ('stock_table', 'stock_id', 'BIGINT', 1), ('stock_table', 'symbol', 'STRING', 2),
+  ('price_table', 'id', 'BIGINT', 1), ('price_table', 'stock_id', 'BIGINT', 2), ('price_table', 'date', 'DATE', 3),
+  ('price_table', 'open', 'DECIMAL(18,4)', 4), ('price_table', 'high', 'DECIMAL(18,4)', 5),
+  ('price_table', 'low', 'DECIMAL(18,4)', 6), ('price_table', 'close', 'DECIMAL(18,4)', 7),
+  ('price_table', 'volume', 'BIGINT', 8)
+) AS t(table_name, column_name, data_type, position)"""
+
+ORACLES["parse_dates"] = r"""
+SELECT date_text, d AS date, d IS NOT NULL AS valid FROM (
+  SELECT date_text,
+    CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN CAST(try_strptime(date_text, '%Y-%m-%d %H:%M:%S') AS DATE) END AS d
+  FROM (SELECT DISTINCT date AS date_text FROM raw_bars WHERE date IS NOT NULL) t) x"""
+
+_MEASURE_TEXTS = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS text FROM raw_bars WHERE {c} IS NOT NULL"
+    for c in ("open", "high", "low", "close", "volume")
+)
+ORACLES["parse_numbers"] = f"""
+WITH texts AS ({_MEASURE_TEXTS}),
+valued AS (
+  SELECT column_name, text,
+    CASE WHEN text = 'NaN' THEN NULL
+         WHEN NOT regexp_full_match(text, '{_NUMERAL}') THEN NULL
+         WHEN column_name = 'volume' THEN CAST(TRY_CAST(TRY_CAST(TRY_CAST(text AS DECIMAL(38,0)) AS BIGINT) AS DECIMAL(38,0)) AS DECIMAL(18,4))
+         ELSE TRY_CAST(text AS DECIMAL(18,4)) END AS value
+  FROM texts)
+SELECT column_name, text, text = 'NaN' OR value IS NOT NULL AS valid, value FROM valued"""
