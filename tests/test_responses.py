@@ -198,3 +198,25 @@ def test_hand_cases(hand):
 def test_payload_error_reads_service_message(hand):
     got = {r["request_id"]: r["message"] for r in resp.payload_error(hand).collect()}
     assert got == {2: "bad symbol", 3: "No data available", 4: "No data available", 12: "odd"}
+
+
+def test_extract_increment_matches_python_decoder(spark, data_dir, scratch):
+    from tickvault.plans.extract import AllResponsesRejected, extract_increment
+    from tickvault.sources.files import read_csv_strings
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_dir, folder)
+        df = spark.read.parquet(base + "/quote_responses.parquet")
+        marks = spark.read.parquet(base + "/load_marks.parquet")
+        cutoff = marks.where("symbol IS NULL").agg({"high_water": "max"}).collect()[0][0]
+        path = os.path.join(scratch, folder, "raw")
+        result = extract_increment(df, cutoff, path)
+        want = Counter({k: v for k, v in bars([r.asDict() for r in df.collect()]).items() if cutoff is None or k[0] > cutoff})
+        assert _norm(result.bars.collect()) == _norm(want), folder
+        assert result.written == bool(want)
+        if want:
+            assert read_csv_strings(spark, path).count() == sum(want.values())
+
+    rejected = spark.createDataFrame([(1, 1, "X", 500, "<html>", "HTTP 500", dt.datetime(2024, 1, 1))], SCHEMA)
+    with pytest.raises(AllResponsesRejected):
+        extract_increment(rejected, None, None)
