@@ -1,9 +1,10 @@
 """Flows that write: cleaning, extraction, loads and table creation.
 
 Each job reads the stored tables under ``root`` and writes only into a fresh
-folder under the session's shared checkpoint folder. Loads run against a clone
-of the stored warehouse (a dry run), so the result shows exactly what the load
-appends while the stored tables stay untouched.
+folder under the session's shared checkpoint folder. Loads run against a
+shallow clone of the stored warehouse (a dry run that reads the stored tables
+in place and writes only the rows it adds), so the result shows exactly what
+the load appends while the stored tables stay untouched.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ FACT_COLUMNS = ["symbol", "stock_id", "id", "date", *MEASURE_COLUMNS]
 
 
 def _clone(spark: SparkSession, root: str, label: str) -> Warehouse:
-    return Warehouse(spark, root).clone_to(fresh_dir(spark, label))
+    """A shallow clone of the stored warehouse: reads it in place, appends to a fresh folder."""
+    return Warehouse(spark, root).shallow_clone_to(fresh_dir(spark, label))
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +145,7 @@ def catch_up_symbols(spark: SparkSession, root: str) -> DataFrame:
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """Runs extract, clean and load on the received responses; returns the facts appended."""
     work = fresh_dir(spark, "daily")
-    wh = Warehouse(spark, root).clone_to(work + "/warehouse")
+    wh = Warehouse(spark, root).shallow_clone_to(work + "/warehouse")
     result = daily.daily_run(spark, read_table(spark, root, "quote_responses"), wh, work + "/landing")
     return result.facts
 

@@ -34,7 +34,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tickvault.operators.ids import number_rows
 from tickvault.operators.incremental import new_marks
 from tickvault.schemas import MARK_SCHEMA, MEASURE_COLUMNS, PRICE_SCHEMA, STOCK_SCHEMA
-from tickvault.session import path_exists
+from tickvault.session import is_directory, path_exists
 
 STOCKS = "stock_table"
 PRICES = "price_table"
@@ -120,21 +120,35 @@ class LoadResult:
 
 
 class Warehouse:
-    """A warehouse root holding the dimension, fact and checkpoint tables."""
+    """A warehouse root holding the dimension, fact and checkpoint tables.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base`` the warehouse is a *shallow clone*: it reads the base
+    warehouse's tables in place, united with the rows appended under its own
+    root, and writes only under its own root. A dry run or what-if load then
+    costs the rows it adds, not a copy of the fact table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: "Warehouse | None" = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
     # -- reading -------------------------------------------------------------
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        """The stored table, or an empty one with its schema when it was never created."""
-        if not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        """The stored table (united with the base's), or an empty one when it was never created."""
+        path = self.path(table)
+        if not path_exists(self.spark, path):
+            own = self.spark.createDataFrame([], schema)
+        elif table == PRICES and not is_directory(self.spark, path):
+            # a single-file fact table from another loader: no year partitions
+            plain = StructType([f for f in schema.fields if f.name != "year"])
+            own = self.spark.read.schema(plain).parquet(path).withColumn("year", F.year("date"))
+        else:
+            own = self.spark.read.schema(schema).parquet(path)
+        return own if self.base is None else own.unionByName(self.base._read(table, schema))
 
     def stocks(self) -> DataFrame:
         return self._read(STOCKS, STOCK_SCHEMA)
@@ -175,6 +189,10 @@ class Warehouse:
         )
 
     # -- copying -------------------------------------------------------------
+    def shallow_clone_to(self, target_root: str) -> "Warehouse":
+        """A warehouse at ``target_root`` that reads this one in place and appends only to itself."""
+        return Warehouse(self.spark, target_root, base=self)
+
     def clone_to(self, target_root: str) -> "Warehouse":
         """Copies the three tables to a new root and returns that warehouse.
 

@@ -41,6 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Creates an empty object at ``path`` (a completion marker such as ``_SUCCESS``)."""
     fs, p = _fs(spark, path)
