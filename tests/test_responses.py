@@ -220,3 +220,19 @@ def test_extract_increment_matches_python_decoder(spark, data_dir, scratch):
     rejected = spark.createDataFrame([(1, 1, "X", 500, "<html>", "HTTP 500", dt.datetime(2024, 1, 1))], SCHEMA)
     with pytest.raises(AllResponsesRejected):
         extract_increment(rejected, None, None)
+
+
+@pytest.mark.parametrize(
+    "name", ["parse_payload", "split_responses", "payload_error", "explode_series", "responses_to_bars"]
+)
+def test_hand_cases_match_reference_sql(hand, name):
+    import duckdb
+
+    from compare import compare
+    from tickvault import oracles
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("quote_responses", hand.toArrow())
+    missing, extra = compare(getattr(resp, name)(hand), con, oracles.ORACLES[name])
+    assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])

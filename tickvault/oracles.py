@@ -396,3 +396,105 @@ valued AS (
          ELSE TRY_CAST(text AS DECIMAL(18,4)) END AS value
   FROM texts)
 SELECT column_name, text, text = 'NaN' OR value IS NOT NULL AS valid, value FROM valued"""
+
+# Quote responses. ``decoded`` holds each response with ``parsed`` (a complete
+# JSON object), ``series`` (the series member when it is an object) and
+# ``error_message`` (the 'Error Message' string member); ``entries`` holds every
+# series entry with its position ``pos`` in the body and whether it is a bar of
+# exactly the five numeral fields; ``verdict`` gives each response its reason.
+_SERIES_PATH = '$."Time Series (Daily)"'
+_ERROR_PATH = '$."Error Message"'
+_FIELDS = "('1. open', '2. high', '3. low', '4. close', '5. volume')"
+
+_RESPONSES = f"""
+decoded AS (
+  SELECT q.*, parsed,
+    CASE WHEN parsed AND json_type(json_extract(body, '{_SERIES_PATH}')) = 'OBJECT'
+         THEN json_extract(body, '{_SERIES_PATH}') END AS series,
+    CASE WHEN parsed AND json_type(json_extract(body, '{_ERROR_PATH}')) = 'VARCHAR'
+         THEN json_extract_string(body, '{_ERROR_PATH}') END AS error_message
+  FROM (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS parsed
+        FROM quote_responses) q),
+entries AS (
+  SELECT d.request_id, d.attempt, j.key, j.value, j.type, j.id AS pos FROM decoded d, json_each(d.series) j),
+bar_fields AS (
+  SELECT e.request_id, e.attempt, e.pos, count(*) AS n, count(DISTINCT f.key) AS n_keys,
+         bool_and(f.key IN {_FIELDS} AND f.type = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(f.value, '$'), '{_NUMERAL}')) AS ok
+  FROM entries e, json_each(CASE WHEN e.type = 'OBJECT' THEN e.value END) f
+  GROUP BY e.request_id, e.attempt, e.pos),
+entry_ok AS (
+  SELECT e.*, regexp_full_match(e.key, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              AND try_strptime(e.key, '%Y-%m-%d') IS NOT NULL
+              AND coalesce(b.n = 5 AND b.n_keys = 5 AND b.ok, false) AS good
+  FROM entries e LEFT JOIN bar_fields b USING (request_id, attempt, pos)),
+series_stats AS (
+  SELECT request_id, attempt, count(*) AS n, count(DISTINCT key) AS n_keys, bool_and(good) AS all_good
+  FROM entry_ok GROUP BY request_id, attempt),
+verdict AS (
+  SELECT d.*, coalesce(s.n_keys, 0) AS n_keys,
+    CASE WHEN d.status IS NULL THEN coalesce(d.error, 'no response')
+         WHEN d.status <> 200 THEN 'HTTP ' || CAST(d.status AS VARCHAR)
+         WHEN NOT d.parsed THEN 'invalid JSON'
+         WHEN coalesce(s.n, 0) = 0 THEN coalesce(d.error_message, 'No data available')
+         WHEN NOT s.all_good THEN 'malformed series' END AS reason
+  FROM decoded d LEFT JOIN series_stats s USING (request_id, attempt)),
+accepted_entries AS (
+  SELECT v.request_id, v.attempt, v.symbol, v.fetched_at, e.pos, CAST(e.key AS DATE) AS date,
+         json_extract_string(e.value, '$."1. open"') AS open, json_extract_string(e.value, '$."2. high"') AS high,
+         json_extract_string(e.value, '$."3. low"') AS low, json_extract_string(e.value, '$."4. close"') AS close,
+         json_extract_string(e.value, '$."5. volume"') AS volume
+  FROM verdict v JOIN entry_ok e USING (request_id, attempt) WHERE v.reason IS NULL)"""
+
+ORACLES["parse_payload"] = f"""
+WITH {_RESPONSES}
+SELECT request_id, attempt, parsed, CASE WHEN parsed THEN CAST(n_keys AS INTEGER) END AS entries, error_message
+FROM verdict"""
+
+ORACLES["split_responses"] = f"""
+WITH {_RESPONSES}
+SELECT request_id, attempt, symbol, reason IS NULL AS accepted, reason FROM verdict"""
+
+ORACLES["payload_error"] = f"""
+WITH {_RESPONSES}
+SELECT request_id, attempt, symbol, coalesce(error_message, 'No data available') AS message
+FROM verdict WHERE status = 200 AND parsed AND n_keys = 0"""
+
+ORACLES["explode_series"] = f"""
+WITH {_RESPONSES}
+SELECT request_id, attempt, symbol, date, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id, attempt, date ORDER BY pos DESC) AS rn
+  FROM accepted_entries) x WHERE rn = 1"""
+
+ORACLES["responses_to_bars"] = f"""
+WITH {_RESPONSES}
+SELECT date, {_price('open')} AS open, {_price('high')} AS high, {_price('low')} AS low,
+       {_price('close')} AS close, {_volume('volume')} AS volume, symbol
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC NULLS LAST,
+      request_id DESC NULLS LAST, attempt DESC NULLS LAST, pos DESC) AS rn
+  FROM accepted_entries) x WHERE rn = 1"""
+
+ORACLES["reject_report"] = f"""
+WITH {_RESPONSES},
+last AS (
+  SELECT request_id, reason FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC NULLS LAST) AS rn
+    FROM verdict WHERE attempt IS NOT NULL) x WHERE rn = 1)
+SELECT w.request_id, w.run_id, w.symbol,
+       CASE WHEN l.request_id IS NULL THEN 'no response' ELSE l.reason END AS reason
+FROM watchlist w LEFT JOIN last l USING (request_id)
+WHERE l.request_id IS NULL OR l.reason IS NOT NULL"""
+
+ORACLES["symbols_without_data"] = f"""
+WITH {_RESPONSES},
+served AS (SELECT DISTINCT request_id FROM verdict WHERE reason IS NULL)
+SELECT run_id, symbol FROM watchlist w WHERE symbol IS NOT NULL
+GROUP BY run_id, symbol
+HAVING NOT bool_or(w.request_id IN (SELECT request_id FROM served))"""
+
+ORACLES["build_request_urls"] = """
+SELECT request_id,
+  'https://quotes.example.invalid/query?function=' || url_encode(function)
+  || '&symbol=' || url_encode(symbol) || '&outputsize=' || url_encode(coalesce(outputsize, 'full')) AS url
+FROM watchlist"""
