@@ -498,3 +498,6 @@ SELECT request_id,
   'https://quotes.example.invalid/query?function=' || url_encode(function)
   || '&symbol=' || url_encode(symbol) || '&outputsize=' || url_encode(coalesce(outputsize, 'full')) AS url
 FROM watchlist"""
+
+ORACLES["extract_increment"] = f"""
+SELECT * FROM ({ORACLES["responses_to_bars"]}) bars WHERE {CUTOFF} IS NULL OR date > {CUTOFF}"""
