@@ -129,3 +129,13 @@ def test_request_urls(spark):
     got = {r["request_id"]: r["url"] for r in build_request_urls(wl).collect()}
     assert got[1] == "https://quotes.example.invalid/query?function=TIME_SERIES_DAILY&symbol=%20brk.b~%2A&outputsize=full"
     assert got[2].endswith("&symbol=%C3%A9%26%3D&outputsize=compact")
+
+
+def test_clean_run_observes_null_counts_while_writing(spark, scratch):
+    from tickvault.plans.clean import clean_bars
+
+    raw = spark.createDataFrame(DIRTY + BAD, RAW)
+    result = clean_bars(spark, raw, scratch, run_id="20241018_010000")
+    profile = {r["column_name"]: r["null_count"] for r in quality.null_profile(raw).collect()}
+    assert result.null_counts == profile
+    assert read_csv_strings(spark, result.path).count() == result.bars.count()

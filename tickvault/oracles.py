@@ -104,7 +104,14 @@ typed_rows AS ({typed('batch_rows')}),
 filled AS ({FILLED.format(src='typed_rows', extra='')}),
 after AS (SELECT f.* FROM filled f {cutoff_filter}),
 firsts AS ({FIRST_PER_KEY.format(src='after')}),
-keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol),
+{_KEYED_LOAD}"""
+
+
+# Tail of a load over the CTE ``firsts`` (one bar per symbol and date): stored
+# symbols keep their smallest stock_id, new ones are numbered above the largest
+# in symbol order, stored (stock_id, date) keys are skipped, and ids continue
+# above the largest in (stock_id, date) order.
+_KEYED_LOAD = """keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol),
 new_syms AS (
   SELECT symbol, (SELECT coalesce(max(stock_id), 0) FROM stock_table) + row_number() OVER (ORDER BY symbol) AS stock_id
   FROM (SELECT DISTINCT symbol FROM firsts WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s
@@ -501,3 +508,17 @@ FROM watchlist"""
 
 ORACLES["extract_increment"] = f"""
 SELECT * FROM ({ORACLES["responses_to_bars"]}) bars WHERE {CUTOFF} IS NULL OR date > {CUTOFF}"""
+
+ORACLES["daily_run"] = f"""
+WITH {_RESPONSES},
+freshest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC NULLS LAST,
+        request_id DESC NULLS LAST, attempt DESC NULLS LAST, pos DESC) AS rn
+    FROM accepted_entries) x WHERE rn = 1),
+bars AS (
+  SELECT date, {_price('open')} AS open, {_price('high')} AS high, {_price('low')} AS low,
+         {_price('close')} AS close, coalesce({_volume('volume')}, 0) AS volume, symbol
+  FROM freshest WHERE symbol IS NOT NULL AND length(symbol) <= 255),
+firsts AS (SELECT f.* FROM bars f {_PER_SYMBOL}),
+{_KEYED_LOAD}"""
