@@ -13,10 +13,12 @@ gap), ``"symbol"`` keeps dates after each ticker's own mark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.bars import date_text_after, fill_volume, quarantined_bars, type_bars
+from tickvault.functions.bars import date_text_after, fill_volume, first_fault, quarantined_bars, type_bars
 from tickvault.operators.clean import first_landed, first_per_key
 from tickvault.operators.ids import number_rows
 from tickvault.operators.incremental import after_cutoff, after_symbol_cutoff, global_cutoff, symbol_cutoffs
@@ -67,11 +69,18 @@ def batch_counts(rows: DataFrame, marks: DataFrame, scope: str = "global") -> Da
     )
 
 
-def prepare_batch(rows: DataFrame, marks: DataFrame, scope: str = "global") -> DataFrame:
+def prepare_batch(
+    rows: DataFrame,
+    marks: DataFrame,
+    scope: str = "global",
+    observe: tuple[Observation, Observation] | None = None,
+) -> DataFrame:
     """The load batch of snapshot rows: typed, filled, cut off, one row per (symbol, date).
 
     With a global cutoff the date text is pre-filtered first, so the scan of
-    the rows can skip what is older than the checkpoint.
+    the rows can skip what is older than the checkpoint. ``observe`` takes two
+    observations that receive ``rows`` (typed rows after the cutoff) and
+    ``keys`` (rows of the batch) when the batch is first computed.
     """
     if scope == "global":
         cut = global_cutoff(marks)
@@ -80,7 +89,12 @@ def prepare_batch(rows: DataFrame, marks: DataFrame, scope: str = "global") -> D
         bars = after_cutoff(typed_batch(rows), cut)
     else:
         bars = apply_cutoff(typed_batch(rows), marks, scope)
-    return first_per_key(bars.select(*BAR_COLUMNS))
+    bars = bars.select(*BAR_COLUMNS)
+    if observe is None:
+        return first_per_key(bars)
+    after, offered = observe
+    batch = first_per_key(bars.observe(after, F.count(F.lit(1)).alias("rows")))
+    return batch.observe(offered, F.count(F.lit(1)).alias("keys"))
 
 
 def load_snapshot(
@@ -94,7 +108,9 @@ def load_snapshot(
     """Loads the latest complete snapshot run into ``warehouse``.
 
     Quarantines the rows that do not type, counts the batch's rows (read,
-    typed, after the cutoff, offered; in ``result.counts``), applies the checkpoint of
+    typed, after the cutoff, offered; in ``result.counts``, observed during
+    the quarantine write and the batch checkpoint, so counting costs no scan of
+    its own), applies the checkpoint of
     ``scope`` (``"global"``, ``"symbol"`` or ``"none"`` when the checkpoint is
     lost), keeps one row per (symbol, date), appends new symbols and facts, and
     then the checkpoint rows for a non-empty batch.
@@ -102,12 +118,22 @@ def load_snapshot(
     run_id = run_id or new_run_id()
     warehouse.create_tables()
     batch_rows = latest_batch_rows(listing, rows)
-    warehouse.append_quarantine(quarantined_bars(batch_rows.select(*BAR_COLUMNS, "path", "line_no")), run_id)
-    counts = batch_counts(batch_rows, warehouse.marks(), scope).collect()[0].asDict()
-    batch = prepare_batch(batch_rows, warehouse.marks(), scope)
+    # the stage counts are observed while the rows are written or checkpointed anyway
+    tag = uuid.uuid4().hex[:12]
+    read, after, offered = (Observation(f"{stage}-{tag}") for stage in ("read", "after", "offered"))
+    observed = batch_rows.select(*BAR_COLUMNS, "path", "line_no").observe(
+        read, F.count(F.lit(1)).alias("rows"), F.count_if(first_fault().isNull()).alias("typed")
+    )
+    warehouse.append_quarantine(quarantined_bars(observed), run_id)
+    batch = prepare_batch(batch_rows, warehouse.marks(), scope, observe=(after, offered))
     marks = {"global": "global", "symbol": "symbol", "none": "global"}[scope]
     result = warehouse.load(batch, run_id, marks=marks, stop_after_stocks=stop_after_stocks)
-    result.counts = counts
+    result.counts = {
+        "rows_read": int(read.get["rows"]),
+        "rows_typed": int(read.get["typed"]),
+        "rows_after_cutoff": int(after.get["rows"]),
+        "rows_offered": int(offered.get["keys"]),
+    }
     return result
 
 
