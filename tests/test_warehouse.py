@@ -1,6 +1,7 @@
 """The insert-only load sequence: first load, replay, corrections, new tickers, lost checkpoints, reruns."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -105,3 +106,23 @@ def test_create_tables_is_idempotent(spark, scratch):
     cols = [(r["table_name"], r["column_name"], r["data_type"]) for r in wh.describe().collect()]
     assert ("price_table", "open", "DECIMAL(18,4)") in cols and ("stock_table", "stock_id", "BIGINT") in cols
     assert len(cols) == 10
+
+
+def test_greatest_keys_come_from_footers(spark, data_dir, scratch):
+    empty = Warehouse(spark, scratch + "/empty")
+    empty.create_tables()
+    assert empty.max_key("price_table", "id") == 0 and empty.max_key("stock_table", "stock_id") == 0
+    stored = os.path.join(data_dir, "sf0.01")
+    clone = Warehouse(spark, stored).shallow_clone_to(scratch + "/clone")
+    for table, column in (("price_table", "id"), ("stock_table", "stock_id")):
+        scanned = spark.read.parquet(f"{stored}/{table}.parquet").agg(F.max(column)).collect()[0][0]
+        assert clone.max_key(table, column) == scanned
+    clone.create_tables()
+    facts = spark.createDataFrame(
+        [(10**9, 1, dt.date(2031, 1, 2), None, None, None, None, 0)],
+        "id bigint, stock_id bigint, date date, open decimal(18,4), high decimal(18,4), "
+        "low decimal(18,4), close decimal(18,4), volume bigint",
+    )
+    clone.append_prices(facts)
+    assert clone.max_key("price_table", "id") == 10**9
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") != "true"

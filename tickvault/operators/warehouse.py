@@ -54,6 +54,31 @@ def _scalar(df: DataFrame, expr) -> object:
     return df.agg(expr.alias("v")).collect()[0]["v"]
 
 
+def footer_max(spark: SparkSession, path: str, column: str, schema: StructType | None = None) -> object:
+    """Greatest value of ``column`` in the Parquet files under ``path``, read from file footers.
+
+    The greatest stored key is needed by every load, and scanning the key
+    column of a large fact table for it would cost a pass over every file.
+    Parquet footers carry each column's min/max statistics, and Spark's
+    file-source-v2 Parquet reader answers ``max`` from them when aggregate
+    pushdown is on. Both settings are made on a separate session (sharing the
+    SparkContext) so the caller's session is untouched. A file without
+    statistics makes the pushed-down read fail; the key column is then scanned.
+    """
+    meta = spark.newSession()
+    v1 = meta.conf.get("spark.sql.sources.useV1SourceList")
+    meta.conf.set("spark.sql.sources.useV1SourceList", ",".join(f for f in v1.split(",") if f.strip() != "parquet"))
+    meta.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.read if schema is None else session.read.schema(schema)
+        return reader.parquet(path).select(column)
+
+    try:
+        return _scalar(read(meta), F.max(column))
+    except Exception:
+        return _scalar(read(spark), F.max(column))
+
+
 def new_symbols(batch: DataFrame, stocks: DataFrame) -> DataFrame:
     """Distinct batch symbols that no dimension row holds exactly."""
     return (
@@ -64,9 +89,9 @@ def new_symbols(batch: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def assign_stock_ids(batch: DataFrame, stocks: DataFrame) -> DataFrame:
-    """``(symbol, stock_id)`` for new symbols: greatest stored id plus rank by symbol."""
-    base = _scalar(stocks, F.max("stock_id")) or 0
+def assign_stock_ids(batch: DataFrame, stocks: DataFrame, base: int | None = None) -> DataFrame:
+    """``(symbol, stock_id)`` for new symbols: greatest stored id (``base`` when known) plus rank by symbol."""
+    base = (_scalar(stocks, F.max("stock_id")) if base is None else base) or 0
     return number_rows(new_symbols(batch, stocks), ["symbol"], "stock_id", base=base).select(
         "symbol", "stock_id"
     )
@@ -102,9 +127,9 @@ def missing_facts(keyed: DataFrame, prices: DataFrame) -> DataFrame:
     return keyed.join(stored, ["stock_id", "date"], "left_anti")
 
 
-def assign_price_ids(facts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Adds ``id``: greatest stored id plus rank in (stock_id, date) order."""
-    base = _scalar(prices, F.max("id")) or 0
+def assign_price_ids(facts: DataFrame, prices: DataFrame, base: int | None = None) -> DataFrame:
+    """Adds ``id``: greatest stored id (``base`` when known) plus rank in (stock_id, date) order."""
+    base = (_scalar(prices, F.max("id")) if base is None else base) or 0
     return number_rows(facts, ["stock_id", "date"], "id", base=base)
 
 
@@ -161,6 +186,17 @@ class Warehouse:
     def marks(self) -> DataFrame:
         return self._read(MARKS, MARK_SCHEMA)
 
+    def max_key(self, table: str, column: str) -> int:
+        """Greatest stored ``column`` of ``table`` (0 when empty), from Parquet footers."""
+        path = self.path(table)
+        schemas = {STOCKS: STOCK_SCHEMA, PRICES: _STORED_PRICE_SCHEMA, MARKS: MARK_SCHEMA}
+        own = None
+        if path_exists(self.spark, path):
+            plain = table == PRICES and not is_directory(self.spark, path)
+            own = footer_max(self.spark, path, column, None if plain else schemas[table])
+        inherited = self.base.max_key(table, column) if self.base is not None else 0
+        return max(own or 0, inherited)
+
     # -- schema --------------------------------------------------------------
     def create_tables(self) -> list[str]:
         """Creates each missing table, empty; existing tables and rows are left alone.
@@ -274,7 +310,7 @@ class Warehouse:
         """
         self.create_tables()
         batch = batch.checkpoint(eager=True)
-        new_stocks = assign_stock_ids(batch, self.stocks())
+        new_stocks = assign_stock_ids(batch, self.stocks(), base=self.max_key(STOCKS, "stock_id"))
         unknown = None
         if not add_symbols:
             unknown = new_symbols(batch, self.stocks()).checkpoint(eager=True)
@@ -285,7 +321,9 @@ class Warehouse:
             return LoadResult(new_stocks, None, None)
 
         keyed = batch.join(stock_keys(self.stocks()), "symbol")
-        facts = assign_price_ids(missing_facts(keyed, self.prices(with_year=True)), self.prices())
+        facts = assign_price_ids(
+            missing_facts(keyed, self.prices(with_year=True)), self.prices(), base=self.max_key(PRICES, "id")
+        )
         facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS)
         if not facts.isEmpty():
             self.append_prices(facts)

@@ -197,7 +197,7 @@ def replay_runs(
     stocks = warehouse.stocks()
     firsts = first.groupBy("symbol").agg(F.min("run_id").alias("first_run"))
     fresh_symbols = firsts.join(stocks.select("symbol"), "symbol", "left_anti")
-    base = stocks.agg(F.max("stock_id")).collect()[0][0] or 0
+    base = warehouse.max_key("stock_table", "stock_id")
     new_stocks = number_rows(fresh_symbols, ["first_run", "symbol"], "stock_id", base=base).select(
         "stock_id", "symbol"
     )
@@ -206,7 +206,7 @@ def replay_runs(
     keyed = first.join(stock_keys(warehouse.stocks()), "symbol")
     prices = warehouse.prices()
     fresh = keyed.join(prices.select("stock_id", "date"), ["stock_id", "date"], "left_anti")
-    id_base = prices.agg(F.max("id")).collect()[0][0] or 0
+    id_base = warehouse.max_key("price_table", "id")
     facts = number_rows(fresh, ["run_id", "stock_id", "date"], "id", base=id_base)
     facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS, "run_id").checkpoint(eager=True)
     if not facts.isEmpty():
