@@ -22,7 +22,7 @@ from tickvault.functions.bars import date_text_after, fill_volume, first_fault,
 from tickvault.operators.clean import first_landed, first_per_key
 from tickvault.operators.ids import number_rows
 from tickvault.operators.incremental import after_cutoff, after_symbol_cutoff, global_cutoff, symbol_cutoffs
-from tickvault.operators.warehouse import LoadResult, Warehouse, stock_keys
+from tickvault.operators.warehouse import LoadResult, Warehouse, missing_facts, stock_keys
 from tickvault.schemas import BAR_COLUMNS, MEASURE_COLUMNS
 from tickvault.sources.files import new_run_id
 from tickvault.sources.snapshots import latest_batch_rows, run_files, rows_of_files
@@ -164,7 +164,8 @@ def replay_runs(
     mark); with per-symbol checkpoints the same holds per ticker. So each
     run's cutoff is a running maximum over runs, computed with one window over
     (run) or (symbol, run) maxima. A (symbol, date) is then added by the
-    earliest run that keeps it, unless it was already stored. New symbols get
+    earliest run that keeps it, unless it was already stored (only stored
+    keys within the replayed dates are read, by year partition). New symbols get
     ids in (first run, symbol) order and facts in (run, stock_id, date) order,
     as sequential loads would assign them.
 
@@ -192,7 +193,7 @@ def replay_runs(
     per_run = first_per_key(kept.select(*BAR_COLUMNS, "run_id"), keys=("run_id", "symbol", "date"))
     first = per_run.groupBy("symbol", "date").agg(
         F.min_by(F.struct(*MEASURE_COLUMNS, "run_id"), F.col("run_id")).alias("b")
-    ).select("symbol", "date", "b.*")
+    ).select("symbol", "date", "b.*").checkpoint(eager=True)
 
     stocks = warehouse.stocks()
     firsts = first.groupBy("symbol").agg(F.min("run_id").alias("first_run"))
@@ -204,8 +205,7 @@ def replay_runs(
     if not new_stocks.isEmpty():
         warehouse.append_stocks(new_stocks)
     keyed = first.join(stock_keys(warehouse.stocks()), "symbol")
-    prices = warehouse.prices()
-    fresh = keyed.join(prices.select("stock_id", "date"), ["stock_id", "date"], "left_anti")
+    fresh = missing_facts(keyed, warehouse.prices(with_year=True))
     id_base = warehouse.max_key("price_table", "id")
     facts = number_rows(fresh, ["run_id", "stock_id", "date"], "id", base=id_base)
     facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS, "run_id").checkpoint(eager=True)
