@@ -126,3 +126,19 @@ def test_greatest_keys_come_from_footers(spark, data_dir, scratch):
     clone.append_prices(facts)
     assert clone.max_key("price_table", "id") == 10**9
     assert spark.conf.get("spark.sql.parquet.aggregatePushdown") != "true"
+
+
+def test_daily_run_stage_counts_agree_with_its_results(spark, data_dir, scratch):
+    from tickvault.operators.responses import split_responses
+    from tickvault.plans.daily import daily_run
+
+    responses = spark.read.parquet(os.path.join(data_dir, "sf0.001", "quote_responses.parquet"))
+    wh = Warehouse(spark, scratch + "/warehouse")
+    result = daily_run(spark, responses, wh, scratch + "/landing")
+    counts = {r["stage"]: r["rows"] for r in result.counts.collect()}
+    verdicts = split_responses(responses)
+    assert counts["responses"] == responses.count()
+    assert counts["accepted"] == verdicts.where("accepted").count()
+    assert counts["responses"] - counts["accepted"] == result.rejected.count()
+    assert counts["facts_loaded"] == result.facts.count() == wh.prices().count()
+    assert counts["snapshot_rows"] <= counts["raw_rows"] == counts["bars_after_cutoff"]
