@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from tickvault.llm.batches import text_slices, texts_of
 
 PIECES = 600
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -40,8 +41,9 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > 1 and word[-1] in b".," and word[-2] in LETTERS:
-            ids = self[word[:-1]] + self[word[-1:]]
+        stem = word.rstrip(MARKS)
+        if stem != word and stem and stem[-1] in LETTERS and b"<|" not in word:
+            ids = self[stem] + self[word[len(stem) :]]  # marks after a letter are tokens of their own
         else:
             encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
             ids = array("I", encoded.ids).tobytes()
