@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tickvault.schemas import BAR_COLUMNS, MAX_SYMBOL_LENGTH, MEASURE_COLUMNS, PRICE_COLUMNS
 
+# All patterns end with \z: $ would also match before a final line break.
 # A bar date, optionally with a midnight time part.
-BAR_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+BAR_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 # A date with any time of day, which date parsing accepts and drops.
-DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # A plain decimal numeral: optional minus, digits, optional fraction.
-NUMERAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Measure text that means "no value".
 MISSING_TEXTS = ["", "NaN"]
 

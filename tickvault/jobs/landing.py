@@ -13,8 +13,9 @@ from tickvault.functions.bars import (
 )
 from tickvault.operators import clean as cleaning
 from tickvault.operators import incremental, quality
-from tickvault.operators.warehouse import stock_keys
+from tickvault.operators.warehouse import Warehouse, stock_keys
 from tickvault.schemas import BAR_COLUMNS, MEASURE_COLUMNS
+from tickvault.session import fresh_dir
 from tickvault.sources.tables import read_table
 
 
@@ -22,13 +23,24 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_bars")
 
 
+def _set_aside(spark: SparkSession, rows: DataFrame, run_id: str) -> DataFrame:
+    """Writes ``rows`` to the quarantine of a new work folder and reads them back."""
+    store = Warehouse(spark, fresh_dir(spark, run_id))
+    store.append_quarantine(rows, run_id)
+    return store.quarantine().select(*rows.columns)
+
+
 def scan_raw_strings(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows as stored: seven text columns and ``source_file``."""
     return _raw(spark, root).select(*BAR_COLUMNS, "source_file")
 
 
 def scan_raw_typed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows that type cleanly, typed, with ``source_file`` and ``landed_at``; nothing filled."""
+    """Landed rows that type cleanly, typed, with ``source_file`` and ``landed_at``; nothing filled.
+
+    The others go to the quarantine of a new work folder.
+    """
+    _set_aside(spark, quarantine_bad_bars(spark, root), "scan-typed")
     return typed_bars(_raw(spark, root).select(*BAR_COLUMNS, "source_file", "landed_at"))
 
 
@@ -48,8 +60,8 @@ def filter_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_row_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows the warehouse would refuse, one row per broken rule."""
-    return quality.check_row_constraints(_raw(spark, root))
+    """Landed rows the warehouse would refuse, one row per broken rule; also kept in a new quarantine."""
+    return _set_aside(spark, quality.check_row_constraints(_raw(spark, root)), "row-constraints")
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
@@ -141,28 +153,13 @@ def late_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct symbols per landed file (HyperLogLog++, 1% relative error).
+    """Estimated distinct symbols per landed file, by one sketch for each file.
 
-    Files with few symbols are counted exactly: the estimate is switched to an
-    exact distinct count only where the sketch says 200 or fewer, which keeps
-    the per-file state small everywhere else.
+    The sketch keeps small sets exactly and errs by about 1% on large ones.
     """
-    raw = _raw(spark, root).where(F.col("symbol").isNotNull())
-    est = raw.groupBy("source_file").agg(F.approx_count_distinct("symbol", 0.01).alias("_est"))
-    small = est.where(F.col("_est") <= 200).select("source_file")
-    exact = (
-        raw.join(small, "source_file", "left_semi")
-        .groupBy("source_file")
-        .agg(F.count_distinct("symbol").alias("_exact"))
-    )
-    files = _raw(spark, root).select("source_file").distinct()
-    return (
-        files.join(est, "source_file", "left")
-        .join(exact, "source_file", "left")
-        .select(
-            "source_file",
-            F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0)).cast("double").alias("symbols"),
-        )
+    sketch = F.hll_sketch_agg("symbol", F.lit(14))
+    return _raw(spark, root).groupBy("source_file").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("symbols")
     )
 
 

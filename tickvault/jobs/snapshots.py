@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tickvault.functions.bars import date_text_after, typed_bars
 from tickvault.operators import clean as cleaning
 from tickvault.operators import warehouse as wh
-from tickvault.operators.incremental import global_cutoff, new_marks
+from tickvault.operators.incremental import global_cutoff
 from tickvault.plans.load import batch_counts as _batch_counts
 from tickvault.plans.load import prepare_batch, typed_batch
 from tickvault.schemas import BAR_COLUMNS
+from tickvault.session import fresh_dir
 from tickvault.sources import snapshots as store
+from tickvault.sources.files import new_run_id
 from tickvault.sources.tables import read_table
 
 
@@ -99,10 +101,14 @@ def assign_stock_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_stocks(spark: SparkSession, root: str) -> DataFrame:
-    """The stock dimension after adding the symbols of the batch after the overall checkpoint."""
-    stocks = read_table(spark, root, "stock_table").select("stock_id", "symbol")
-    batch = _global_batch(spark, root)
-    return stocks.unionByName(wh.assign_stock_ids(batch, stocks).select("stock_id", "symbol"))
+    """The stock dimension after adding the symbols of the batch after the overall checkpoint.
+
+    The new rows are appended to a shallow clone of the stored warehouse, which is read back.
+    """
+    target = wh.Warehouse(spark, root).shallow_clone_to(fresh_dir(spark, "load-stocks"))
+    target.create_tables()
+    target.append_stocks(wh.assign_stock_ids(_global_batch(spark, root), target.stocks()).checkpoint())
+    return target.stocks().select("stock_id", "symbol")
 
 
 def assign_price_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -122,13 +128,19 @@ def _planned_facts(spark: SparkSession, root: str, batch: DataFrame | None = Non
 
 
 def advance_checkpoint(spark: SparkSession, root: str) -> DataFrame:
-    """The checkpoint rows a load of the batch would write: per symbol and overall."""
+    """The checkpoint rows of a load of the batch, per symbol and overall.
+
+    They are appended to a shallow clone of the stored warehouse after its facts, and read back.
+    """
     marks = read_table(spark, root, "load_marks")
     typed = typed_batch(_batch(spark, root))
     cut = global_cutoff(marks)
     if cut is not None:
         typed = typed.where(F.col("date") > F.lit(cut))
-    return new_marks(typed)
+    target = wh.Warehouse(spark, root).shallow_clone_to(fresh_dir(spark, "advance"))
+    run_id = new_run_id()
+    target.load(cleaning.first_per_key(typed.select(*BAR_COLUMNS)), run_id, marks="all")
+    return target.marks().where(F.col("run_id") == run_id).select("symbol", "high_water")
 
 
 def new_price_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -281,13 +281,16 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """Rows set aside by loads: their text, origin, ``reason`` and ``run_id``."""
-        return self.spark.read.parquet(self.path(QUARANTINE))
+        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path(QUARANTINE))
+        return stored.withColumn("run_id", F.col("run_id").cast("string"))
 
     def append_quarantine(self, rows: DataFrame, run_id: str) -> None:
-        """Keeps rows that could not be loaded, tagged with the load's ``run_id``."""
-        rows.withColumn("run_id", F.lit(run_id)).write.mode("append").option(
-            "mergeSchema", "true"
-        ).parquet(self.path(QUARANTINE))
+        """Keeps rows that could not be loaded, tagged with the load's ``run_id``.
+
+        A run that is repeated under its id replaces its own rows only.
+        """
+        tagged = rows.withColumn("run_id", F.lit(run_id)).write.partitionBy("run_id").mode("overwrite")
+        tagged.option("partitionOverwriteMode", "dynamic").parquet(self.path(QUARANTINE))
 
     # -- loading -------------------------------------------------------------
     def load(
@@ -304,7 +307,7 @@ class Warehouse:
         create missing tables; append new symbols; append facts whose (stock,
         day) is not stored; then, for a non-empty batch, append checkpoint rows
         (``marks``: ``"global"`` for the overall mark, ``"symbol"`` for per-symbol
-        marks plus the overall one, ``None`` for none). ``stop_after_stocks``
+        marks, which leave later global loads alone, ``"all"`` for both, ``None`` for none). ``stop_after_stocks``
         ends the load right after the dimension write, as a crash there would.
         Without ``add_symbols`` only bars of known symbols load.
         """
@@ -333,6 +336,8 @@ class Warehouse:
             written = new_marks(batch)
             if marks == "global":
                 written = written.where(F.col("symbol").isNull())
+            elif marks == "symbol":
+                written = written.where(F.col("symbol").isNotNull())
             written = written.checkpoint(eager=True)
             self.append_marks(written, run_id)
         return LoadResult(new_stocks, facts, written, unknown)

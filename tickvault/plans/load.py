@@ -148,7 +148,7 @@ def first_load(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None)
     warehouse.append_quarantine(quarantined_bars(raw.select(*BAR_COLUMNS, "source_file")), run_id)
     bars = typed_batch(raw, keep=("landed_at",))
     batch = first_landed(bars.select(*BAR_COLUMNS, "landed_at")).drop("landed_at")
-    return warehouse.load(batch, run_id, marks="symbol")
+    return warehouse.load(batch, run_id, marks="all")
 
 
 def replay_runs(

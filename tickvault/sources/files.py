@@ -72,23 +72,36 @@ def write_csv(df: DataFrame, path: str, columns: list[str] = BAR_COLUMNS, mode:
 
 
 def csv_read_options() -> dict:
-    """Reader options that bind text exactly as :func:`write_csv` wrote it."""
+    """Reader options that read text exactly as :func:`write_csv` wrote it."""
     return {k: v for k, v in _READ_OPTIONS.items() if v is not None and k not in ("enforceSchema", "mode")}
 
 
+def bind_by_header(rows: DataFrame, file: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
+    """Names the fields of each file's rows by that file's own header row, which is dropped.
+
+    ``rows`` holds the fields by position under the names ``columns``, and the file's path in ``file``.
+    A file without a header of exactly these names fails the job.
+    """
+    values = F.array(*columns)
+    is_header = F.array_sort(values) == F.array(*map(F.lit, sorted(columns)))
+    heads = rows.where(is_header).select(F.col(file).alias("_of"), values.alias("_names")).distinct()
+    missing = F.raise_error(F.concat(F.lit("no header with the expected columns in "), F.col(file)))
+    names = F.when(F.col("_names").isNull(), missing.cast("array<string>")).otherwise(F.col("_names"))
+    bound = [F.get(values, (F.array_position(names, c) - 1).cast("int")).alias(c) for c in columns]
+    others = [c for c in rows.columns if c not in columns]
+    joined = rows.where(~is_header).join(heads, F.col(file) == F.col("_of"), "left")
+    return joined.select(*bound, *others)
+
+
 def read_csv_strings(spark: SparkSession, path: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
-    """Reads headed CSV files with every column as text, bound by header name.
+    """Reads headed CSV files with every column as text, bound by each file's own header.
 
-    The header of each file is checked against the requested columns, so files
-    of different column orders must be read one layout at a time; the result
-    selects ``columns`` in the given order.
+    Files of different column orders can lie in one folder; the result has ``columns`` in the given order.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    reader = spark.read.schema(schema)
-    for k, v in _READ_OPTIONS.items():
-        if v is not None:
-            reader = reader.option(k, v)
-    return reader.csv(path).select(*columns)
+    options = {**_READ_OPTIONS, "header": "false"}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    return bind_by_header(rows.select(*columns, F.col("_metadata.file_path").alias("_file")), "_file", columns).drop("_file")
 
 
 def write_raw_csv(df: DataFrame, path: str) -> bool:
@@ -111,12 +124,15 @@ def write_snapshot(spark: SparkSession, bars: DataFrame, root: str, run_id: str
 
     The folder gets part files with a header in raw column order. The output
     committer writes the empty ``_SUCCESS`` object at job commit, after every
-    part file is in place; loaders trust only folders that hold it. Returns the
-    folder path.
+    part file is in place; loaders trust only folders that hold it. A run that is
+    repeated under its id keeps a finished snapshot and writes an unfinished one
+    anew. Returns the folder path.
     """
     run_id = run_id or new_run_id()
     path = snapshot_path(root, run_id)
-    write_csv(bars, path, BAR_COLUMNS, mode="errorifexists")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return path
+    write_csv(bars, path, BAR_COLUMNS, mode="overwrite")
     if not path_exists(spark, f"{path}/_SUCCESS"):
         write_marker(spark, f"{path}/_SUCCESS")
     return path

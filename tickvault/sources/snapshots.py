@@ -79,7 +79,7 @@ def classify_objects(listing: DataFrame) -> DataFrame:
         rest.alias("_rest"),
     )
     tagged = tagged.where((F.col("_rest") == "") | F.col("_rest").startswith("/"))
-    member = F.substring(F.col("_rest"), 2, 1 << 20)
+    member = F.expr("substring(_rest, 2)")
     return tagged.select(
         *[c for c in listing.columns],
         "run_id",
