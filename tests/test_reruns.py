@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tickvault.functions.bars import parse_bar_date, parse_price
+from tickvault.functions.payload import decode_body, rejection_reason
 from tickvault.jobs import landing
 from tickvault.operators.warehouse import Warehouse
 from tickvault.plans.clean import clean_bars
@@ -72,3 +73,17 @@ def test_sketched_symbol_counts(spark, scratch):
     table.write.parquet(scratch + "/raw_bars.parquet")
     found = {r.source_file: r.symbols for r in landing.approx_distinct_symbols(spark, scratch).collect()}
     assert [found[n] for n in ("none", "one", "hundred")] == [0, 1, 100] and abs(found["many"] - 5000) < 250
+
+
+def test_bodies_that_only_look_right_are_rejected(spark):
+    """Made-up answers: text after the object, a series sent as text, an error message that is a number."""
+    series = '{"2024-10-17": {"1. open": "1", "2. high": "1", "3. low": "1", "4. close": "1", "5. volume": "1"}}'
+    good = '{"Time Series (Daily)": ' + series + "}"
+    quoted = '{"Time Series (Daily)": "' + series.replace('"', '\\"') + '"}'
+    bodies = [good, good + " \n", good + " more", good + good, good + " {}", quoted, '{"Error Message": 5}', '{"Error Message": "No"}']
+    rows = [(i, 200, b, None) for i, b in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "i int, status int, body string, error string")
+    found = {r.i: r.reason for r in decode_body(table).select("i", rejection_reason().alias("reason")).collect()}
+    assert [found[i] for i in (0, 1)] == [None, None]
+    assert [found[i] for i in (2, 3, 4)] == ["invalid JSON"] * 3
+    assert found[5] == found[6] == "No data available" and found[7] == "No"

@@ -102,8 +102,10 @@ def lookup_stock_id(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     return bars.join(stock_keys(stocks), "symbol", "left")
 
 
-def stored_price_keys(prices: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
-    """Stored (stock_id, date) keys within [first, last].
+def stored_price_keys(
+    prices: DataFrame, first: dt.date | None, last: dt.date | None, years: list[int] | None = None
+) -> DataFrame:
+    """Stored (stock_id, date) keys within [first, last], and of ``years`` if given.
 
     When ``prices`` carries the ``year`` partition column the same range is
     also stated on it, so only the partitions of those years are listed and read.
@@ -117,13 +119,19 @@ def stored_price_keys(prices: DataFrame, first: dt.date | None, last: dt.date |
         keys = keys.where(F.col("date") <= F.lit(last))
         if "year" in prices.columns:
             keys = keys.where(F.col("year") <= F.lit(last.year))
+    if years is not None and "year" in prices.columns:
+        keys = keys.where(F.col("year").isin(years))
     return keys.select("stock_id", "date")
 
 
 def missing_facts(keyed: DataFrame, prices: DataFrame) -> DataFrame:
-    """Keyed bars whose (stock_id, date) the fact table does not hold."""
-    bounds = keyed.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).collect()[0]
-    stored = stored_price_keys(prices, bounds["lo"], bounds["hi"])
+    """Keyed bars whose (stock_id, date) the fact table does not hold.
+
+    Only the years that the bars are of are read: one late bar does not open all years since.
+    """
+    years = F.collect_set(F.year("date")).alias("years")
+    bounds = keyed.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), years).collect()[0]
+    stored = stored_price_keys(prices, bounds["lo"], bounds["hi"], sorted(bounds["years"]))
     return keyed.join(stored, ["stock_id", "date"], "left_anti")
 
 
@@ -257,6 +265,7 @@ class Warehouse:
         (
             facts.select(*PRICE_COLUMNS_OUT)
             .withColumn("year", F.year("date"))
+            .repartitionByRange("year", "date")  # few files a year, however many tasks found the facts
             .sortWithinPartitions("year", "date", "stock_id")
             .write.mode("append")
             .partitionBy("year")

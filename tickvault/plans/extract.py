@@ -42,7 +42,7 @@ def extract_increment(responses: DataFrame, cutoff: dt.date | None, raw_path: st
         raise AllResponsesRejected("every quote response was rejected")
     rejected = verdicts.where(~F.col("accepted")).select("request_id", "attempt", "symbol", "reason")
     bars = after_cutoff(responses_to_bars(responses), cutoff)
-    bars = bars.repartition("symbol").sortWithinPartitions("symbol", "date").checkpoint(eager=True)
+    bars = bars.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date").checkpoint(eager=True)
     written = write_raw_csv(bars, raw_path) if raw_path else False
     return ExtractResult(bars.select(*BAR_COLUMNS), rejected, written)
 
