@@ -191,7 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_ROWS) -> Toxicity
     """Learns column ``toxic`` of ``labels`` from about ``most`` labelled documents.
 
     A word is taken as an insult if it stands in at least two toxic texts and far more often there than in
-    clean ones; clean words are those of clean texts. At most ``MOST_WORDS`` words come to the driver.
+    clean ones; clean words are those of clean texts. About ``MOST_WORDS`` words come to the driver.
     Without insults, every text gets the share of toxic labels.
     """
     sample = labelled_texts(docs, labels, "toxic", most)
@@ -202,10 +202,12 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_ROWS) -> Toxicity
     often = F.col("bad") * max(1, other) > 20 * (F.col("good") + 0.2) * max(1, toxic)
     insults = counts.where((F.col("bad") >= 2) & often).orderBy(F.desc("bad"), "word").limit(MOST_WORDS // 4)
     good = counts.where("good > 0 and bad < 20 * (good + 0.2)")
-    usual = good.orderBy(F.desc("good"), "word").limit(MOST_WORDS // 4)
-    others = good.orderBy(F.xxhash64("word"), "word").limit(MOST_WORDS // 2)
+    # A text has few words that stand in one clean text of fifty, so only few rows are sorted.
+    usual = good.where(F.col("good") * 50 >= other).orderBy(F.desc("good"), "word").limit(MOST_WORDS // 4)
+    share = min(1.0, MOST_WORDS / 2 / max(1, good.count()))
+    others = good.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30)))
     bad = [(bytes(r.word), r.bad) for r in insults.collect()]
-    clean = [bytes(r.word) for r in usual.union(others).collect()]
+    clean = sorted(bytes(r.word) for r in usual.union(others).collect())
     if not bad or not clean:
         rate = (toxic + 0.5) / (toxic + other + 1)
         return ToxicityModel(np.zeros(LETTERS**3), -1.0, np.array([np.log(rate / (1 - rate)), 0, 0]))
