@@ -112,7 +112,7 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("address", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/:?#]*)", 1))
     seen = seen.withColumn("p", F.transform("odds", lambda x: x / total)).withColumn("host", host).drop("odds")
     seen = seen.withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
-    seen = seen.withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
+    seen = seen.withColumn("suffix", F.regexp_extract("host", r"\.([a-z]{2,3})$", 1))
     seen = seen.withColumn("declared", F.coalesce("declared", F.lit(""))).checkpoint()
 
     everything = seen.agg(F.array(*(F.sum(F.get("p", F.lit(i))) for i in range(n))).alias("sums")).first()
@@ -124,13 +124,17 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     hosts = hosts.select("host", _blend(F.col("sums"), F.col("parent")).alias("prior")).checkpoint()
 
     def evidence(column: str) -> DataFrame:
-        """The log of how much more often a value goes with each language than usual."""
+        """The log of how much more often a value goes with each language than usual.
+
+        Values are empty or two or three letters, so there are at most some 18,000 rows to broadcast.
+        """
         blended = _blend(F.col("sums"), base)
         logs = F.zip_with(blended, base, lambda a, b: F.log(a / b))
         neutral = F.transform(base, lambda b: b * 0)
         return _shares(seen, n, column).select(column, F.when(F.col(column) == "", neutral).otherwise(logs).alias(f"{column}_logs")).checkpoint()
 
-    fused = seen.join(hosts, "host").join(evidence("declared"), "declared").join(evidence("suffix"), "suffix")
+    fused = seen.join(hosts, "host").join(F.broadcast(evidence("declared")), "declared")
+    fused = fused.join(F.broadcast(evidence("suffix")), "suffix")
     parts = F.arrays_zip("logs", "prior", "declared_logs", "suffix_logs")
     logs = F.transform(parts, lambda x: x["logs"] + F.log(x["prior"]) + x["declared_logs"] + x["suffix_logs"])
     fused = fused.select("id", "p", logs.alias("logs")).withColumn("top", F.array_max("logs"))
