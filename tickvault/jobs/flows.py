@@ -53,10 +53,15 @@ def write_raw_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_increment(spark: SparkSession, root: str) -> DataFrame:
-    """Bars of the received responses newer than the overall checkpoint, written as the raw CSV."""
+    """Bars of the received responses newer than the overall checkpoint, written as the raw CSV.
+
+    The rejected responses are written beside it, as ``rejected``.
+    """
     cutoff = global_cutoff(read_table(spark, root, "load_marks"))
-    path = fresh_dir(spark, "extract") + "/rawdata/raw_data.csv"
+    work = fresh_dir(spark, "extract")
+    path = work + "/rawdata/raw_data.csv"
     result = extract.extract_increment(read_table(spark, root, "quote_responses"), cutoff, path)
+    result.rejected.write.parquet(work + "/rejected")
     return result.bars
 
 
@@ -109,14 +114,18 @@ def first_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the first landing of each landed bar of a known stock; returns the facts appended."""
+    """Appends the first landing of each landed bar of a known stock; returns the facts appended.
+
+    The symbols that the stock dimension lacks are written beside the warehouse, as ``unknown_symbols``.
+    """
     wh = _clone(spark, root, "load-prices")
     raw = read_table(spark, root, "raw_bars")
     wh.append_quarantine(quarantined_bars(raw.select(*BAR_COLUMNS, "source_file")), "load-prices")
     bars = fill_volume(typed_bars(raw.select(*BAR_COLUMNS, "landed_at")))
     batch = first_landed(bars).drop("landed_at")
-    facts = wh.load(batch, None, marks=None, add_symbols=False).facts
-    return facts.select("id", "stock_id", "date", *MEASURE_COLUMNS)
+    result = wh.load(batch, None, marks=None, add_symbols=False)
+    result.unknown_symbols.write.parquet(wh.path("unknown_symbols"))
+    return result.facts.select("id", "stock_id", "date", *MEASURE_COLUMNS)
 
 
 def unknown_symbols(spark: SparkSession, root: str) -> DataFrame:
