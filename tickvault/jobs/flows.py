@@ -22,6 +22,7 @@ from tickvault.plans.load import typed_batch
 from tickvault.schemas import BAR_COLUMNS, MEASURE_COLUMNS
 from tickvault.session import fresh_dir
 from tickvault.sources.files import read_csv_strings, write_raw_csv as _write_raw_csv
+from tickvault.sources.snapshots import latest_run
 from tickvault.sources.tables import read_table
 
 FACT_COLUMNS = ["symbol", "stock_id", "id", "date", *MEASURE_COLUMNS]
@@ -89,6 +90,24 @@ def load_increment_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return _snapshot_load(spark, root, "symbol", "load-symbol")
 
 
+def load_symbol_marks(spark: SparkSession, root: str) -> DataFrame:
+    """The checkpoint rows that a load with per-symbol checkpoints appends, under the snapshot's run id."""
+    listing = read_table(spark, root, "snapshot_files")
+    run_id, _ = latest_run(listing)
+    wh = _clone(spark, root, "symbol-marks")
+    marks = load.load_snapshot(wh, listing, read_table(spark, root, "snapshot_rows"), "symbol", run_id).marks
+    if marks is None:
+        return wh.marks().where("false").select("run_id", "symbol", "high_water")
+    return marks.select(F.lit(run_id).alias("run_id"), "symbol", "high_water")
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Restates stored facts by the last landed bars of their days; returns the facts this changes."""
+    wh = _clone(spark, root, "corrections")
+    bars = typed_bars(read_table(spark, root, "raw_bars").select(*BAR_COLUMNS, "landed_at"))
+    return load.apply_corrections(wh, bars)
+
+
 def replay_without_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     """Reloads the latest complete snapshot with no checkpoint; stored keys are kept."""
     return _snapshot_load(spark, root, "none", "replay")
@@ -160,8 +179,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Creates missing warehouse tables next to a copy of the stored ones; lists their columns."""
+    """Creates the warehouse tables that are missing beside the stored ones; lists all columns as stored."""
     wh = _clone(spark, root, "create")
     wh.create_tables()
-    wh.create_tables()
     return wh.describe()

@@ -8,7 +8,10 @@ Tables are Parquet folders under one root:
   open/high/low/close DECIMAL(18,4), volume BIGINT``; one row per stock and
   day. It is stored partitioned by ``year`` so that the conflict check of a
   load reads only the years the batch touches; readers never see ``year``;
-- ``load_marks.parquet``: the checkpoint history (see ``incremental``).
+- ``load_marks.parquet``: the checkpoint history (see ``incremental``);
+- ``restated_prices.parquet``: facts with corrected measures, one folder per
+  correcting run. Stored facts are never rewritten; readers take the latest
+  restatement of each id.
 
 A load never updates or deletes: it appends the symbols the dimension lacks,
 then the (stock, day) facts the fact table lacks, then the checkpoint. Each
@@ -29,19 +32,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tickvault.operators.ids import number_rows
 from tickvault.operators.incremental import new_marks
-from tickvault.schemas import MARK_SCHEMA, MEASURE_COLUMNS, PRICE_SCHEMA, STOCK_SCHEMA
+from tickvault.schemas import BAR_COLUMNS, MARK_SCHEMA, MEASURE_COLUMNS, PRICE_SCHEMA, STOCK_SCHEMA
 from tickvault.session import is_directory, path_exists
 
 STOCKS = "stock_table"
 PRICES = "price_table"
 MARKS = "load_marks"
 QUARANTINE = "quarantine"
+RESTATED = "restated_prices"
 
 _STORED_PRICE_SCHEMA = StructType(PRICE_SCHEMA.fields + [StructField("year", IntegerType())])
+_RESTATED_SCHEMA = StructType(PRICE_SCHEMA.fields + [StructField("run_id", StringType())])
 PRICE_COLUMNS_OUT = [f.name for f in PRICE_SCHEMA.fields]
 
 
@@ -187,9 +192,30 @@ class Warehouse:
         return self._read(STOCKS, STOCK_SCHEMA)
 
     def prices(self, with_year: bool = False) -> DataFrame:
-        """The fact table; ``with_year`` keeps the ``year`` partition column for pruning."""
+        """The fact table with its corrections.
+
+        ``with_year`` keeps the ``year`` partition column for pruning and gives the measures as first loaded:
+        it serves the lookup of keys, which corrections never change.
+        """
         stored = self._read(PRICES, _STORED_PRICE_SCHEMA)
-        return stored if with_year else stored.select(*PRICE_COLUMNS_OUT)
+        if with_year:
+            return stored
+        stored = stored.select(*PRICE_COLUMNS_OUT)
+        restated = self._restated()
+        if restated is None:
+            return stored
+        latest = restated.groupBy("id").agg(F.max_by(F.struct(*MEASURE_COLUMNS), "run_id").alias("_new"))
+        measures = [
+            F.when(F.col("_new").isNull(), F.col(m)).otherwise(F.col(f"_new.{m}")).alias(m) for m in MEASURE_COLUMNS
+        ]
+        return stored.join(latest, "id", "left").select("id", "stock_id", "date", *measures)
+
+    def _restated(self) -> DataFrame | None:
+        own = None
+        if path_exists(self.spark, self.path(RESTATED)):
+            own = self.spark.read.schema(_RESTATED_SCHEMA).parquet(self.path(RESTATED))
+        inherited = self.base._restated() if self.base is not None else None
+        return own if inherited is None else inherited if own is None else own.unionByName(inherited)
 
     def marks(self) -> DataFrame:
         return self._read(MARKS, MARK_SCHEMA)
@@ -209,11 +235,11 @@ class Warehouse:
     def create_tables(self) -> list[str]:
         """Creates each missing table, empty; existing tables and rows are left alone.
 
-        Returns the names of the tables it created.
+        A shallow clone has the tables of its base. Returns the names of the tables it created.
         """
         created = []
         for table, schema in ((STOCKS, STOCK_SCHEMA), (PRICES, _STORED_PRICE_SCHEMA), (MARKS, MARK_SCHEMA)):
-            if not path_exists(self.spark, self.path(table)):
+            if self._stored_at(table) is None:
                 empty = self.spark.createDataFrame([], schema)
                 writer = empty.write.mode("errorifexists")
                 if table == PRICES:
@@ -222,11 +248,18 @@ class Warehouse:
                 created.append(table)
         return created
 
+    def _stored_at(self, table: str) -> str | None:
+        """Where ``table`` is stored: here, or else in the base."""
+        if path_exists(self.spark, self.path(table)):
+            return self.path(table)
+        return self.base._stored_at(table) if self.base is not None else None
+
     def describe(self) -> DataFrame:
-        """``table_name, column_name, data_type, position`` of the dimension and fact tables."""
+        """``table_name, column_name, data_type, position`` of the dimension and fact tables as stored."""
         rows = []
-        for table, df in ((STOCKS, self.stocks()), (PRICES, self.prices())):
-            for i, f in enumerate(df.schema.fields, start=1):
+        for table in (STOCKS, PRICES):
+            fields = self.spark.read.parquet(self._stored_at(table)).schema.fields
+            for i, f in enumerate([f for f in fields if f.name != "year"], start=1):
                 rows.append((table, f.name, f.dataType.simpleString().upper(), i))
         return self.spark.createDataFrame(
             rows, "table_name string, column_name string, data_type string, position int"
@@ -272,6 +305,14 @@ class Warehouse:
             .parquet(self.path(PRICES))
         )
 
+    def restate_prices(self, facts: DataFrame, run_id: str) -> None:
+        """Keeps ``facts``, stored facts with corrected measures, as the restatement ``run_id``.
+
+        Of several restatements of a fact the one with the greatest run id holds.
+        """
+        tagged = facts.select(*PRICE_COLUMNS_OUT).withColumn("run_id", F.lit(run_id))
+        tagged.write.partitionBy("run_id").mode("append").parquet(self.path(RESTATED))
+
     def append_marks(self, marks: DataFrame, run_id: str, written_at: dt.datetime | None = None) -> None:
         at = written_at or dt.datetime.now(dt.timezone.utc)
         marks.select(
@@ -312,7 +353,8 @@ class Warehouse:
     ) -> LoadResult:
         """Loads a batch of bars (one row per symbol and date) insert-only.
 
-        ``batch`` has ``symbol, date, open, high, low, close, volume``. Steps:
+        ``batch`` has ``symbol, date, open, high, low, close, volume``; the facts
+        returned keep any further columns. Steps:
         create missing tables; append new symbols; append facts whose (stock,
         day) is not stored; then, for a non-empty batch, append checkpoint rows
         (``marks``: ``"global"`` for the overall mark, ``"symbol"`` for per-symbol
@@ -336,7 +378,8 @@ class Warehouse:
         facts = assign_price_ids(
             missing_facts(keyed, self.prices(with_year=True)), self.prices(), base=self.max_key(PRICES, "id")
         )
-        facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS)
+        further = [c for c in batch.columns if c not in BAR_COLUMNS]
+        facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS, *further)
         if not facts.isEmpty():
             self.append_prices(facts)
 

@@ -13,6 +13,7 @@ gap), ``"symbol"`` keeps dates after each ticker's own mark.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.bars import date_text_after, fill_volume, first_fault, quarantined_bars, type_bars
 from tickvault.operators.clean import first_landed, first_per_key
+from tickvault.operators.history import corrected_prices
 from tickvault.operators.ids import number_rows
-from tickvault.operators.incremental import after_cutoff, after_symbol_cutoff, global_cutoff, symbol_cutoffs
+from tickvault.operators.incremental import after_cutoff, after_symbol_cutoff, global_cutoff, read_checkpoint, symbol_cutoffs
 from tickvault.operators.warehouse import LoadResult, Warehouse, missing_facts, stock_keys
 from tickvault.schemas import BAR_COLUMNS, MEASURE_COLUMNS
+from tickvault.session import path_exists
 from tickvault.sources.files import new_run_id
-from tickvault.sources.snapshots import latest_batch_rows, run_files, rows_of_files
+from tickvault.sources.snapshots import latest_batch_rows, read_snapshots, rows_of_files, run_files
 
 
 def typed_batch(rows: DataFrame, keep=()) -> DataFrame:
@@ -151,6 +154,52 @@ def first_load(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None)
     return warehouse.load(batch, run_id, marks="all")
 
 
+def apply_corrections(warehouse: Warehouse, bars: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Restates the stored facts that later landed ``bars`` correct; returns the facts changed.
+
+    No fact is added or removed, and applying the same bars again changes nothing.
+    """
+    changed = corrected_prices(bars, warehouse.stocks(), warehouse.prices()).checkpoint()
+    warehouse.restate_prices(changed, run_id or new_run_id())
+    return changed
+
+
+def rebuild(warehouse: Warehouse, store: str) -> LoadResult:
+    """Builds ``warehouse`` from the CSV files of every complete run under the folder ``store``.
+
+    Per (symbol, date) the earliest run wins, within it the smallest measures. Rows that do not type are
+    quarantined. The facts returned carry the ``run_id`` that won. Fails when no run is complete.
+    """
+    rows = read_snapshots(warehouse.spark, store)
+    run_id = new_run_id()
+    warehouse.create_tables()
+    warehouse.append_quarantine(quarantined_bars(rows).withColumnRenamed("run_id", "snapshot_run"), run_id)
+    batch = first_landed(typed_batch(rows, keep=("run_id",)), landed="run_id")
+    return warehouse.load(batch, run_id, marks="all")
+
+
+def seed_checkpoint(warehouse: Warehouse, stocks: DataFrame, prices: DataFrame, text_file: str) -> DataFrame:
+    """Starts the checkpoint of ``warehouse`` from an older loader's; returns the marks appended.
+
+    ``text_file`` holds the date of the last load, with or without a time; a missing or blank file gives no
+    overall mark, any other text fails. Each symbol's mark is the greatest date of its facts. Marks that the
+    checkpoint has reached already are not appended again.
+    """
+    spark, text = warehouse.spark, None
+    if path_exists(spark, text_file):
+        text = "".join(r.value for r in spark.read.text(text_file, wholetext=True).collect()).strip()
+    facts = prices.where("stock_id is not null").groupBy("stock_id").agg(F.max("date").alias("high_water"))
+    marks = facts.join(stocks, "stock_id").groupBy("symbol").agg(F.max("high_water").alias("high_water"))
+    if text:
+        overall = dt.datetime.fromisoformat(text).date()
+        marks = marks.unionByName(spark.createDataFrame([(None, overall)], "symbol string, high_water date"))
+    reached = read_checkpoint(warehouse.marks()).select(F.col("symbol").alias("_of"), F.col("high_water").alias("_high"))
+    known = F.col("symbol").eqNullSafe(F.col("_of")) & (F.col("high_water") <= F.col("_high"))
+    marks = marks.join(reached, known, "left_anti").checkpoint()
+    warehouse.append_marks(marks, new_run_id())
+    return marks
+
+
 def replay_runs(
     warehouse: Warehouse,
     listing: DataFrame,

@@ -52,11 +52,26 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Moves a file or folder to a new place, whose parent folder is made when missing."""
+    fs, p = _fs(spark, path)
+    target = _fs(spark, to)[1]
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
+        raise OSError(f"cannot move {path} to {to}")
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     fs, p = _fs(spark, path)
     fs.setTimes(p, int(epoch_millis), -1)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """``(path, is a folder)`` of everything that a path pattern matches."""
+    fs, p = _fs(spark, pattern)
+    return [(st.getPath().toString(), bool(st.isDirectory())) for st in fs.globStatus(p) or []]
+
+
 def list_objects(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     """Every file under ``root`` at any depth, as ``(path, size, modified epoch ms)``.
 

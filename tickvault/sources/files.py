@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tickvault.schemas import BAR_COLUMNS, RUN_ID_STRFTIME
 from tickvault.session import path_exists, write_marker
 
-_CSV_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quoteAll": "false",
@@ -68,7 +68,7 @@ def write_csv(df: DataFrame, path: str, columns: list[str] = BAR_COLUMNS, mode:
     Null is written as an empty field and an empty string as ``""``, so both
     read back as they were; values with commas, quotes or line breaks are quoted.
     """
-    _as_text(df, columns).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    _as_text(df, columns).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def csv_read_options() -> dict:
@@ -93,15 +93,20 @@ def bind_by_header(rows: DataFrame, file: str, columns: list[str] = BAR_COLUMNS)
     return joined.select(*bound, *others)
 
 
-def read_csv_strings(spark: SparkSession, path: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
+def read_csv_strings(
+    spark: SparkSession, path: str | list[str], columns: list[str] = BAR_COLUMNS, file: str | None = None
+) -> DataFrame:
     """Reads headed CSV files with every column as text, bound by each file's own header.
 
-    Files of different column orders can lie in one folder; the result has ``columns`` in the given order.
+    Files of different column orders can lie in one folder; the result has ``columns`` in the given order,
+    followed by the path of each row's file if ``file`` names a column for it.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
     options = {**_READ_OPTIONS, "header": "false"}
     rows = spark.read.schema(schema).options(**options).csv(path)
-    return bind_by_header(rows.select(*columns, F.col("_metadata.file_path").alias("_file")), "_file", columns).drop("_file")
+    rows = rows.select(*columns, F.col("_metadata.file_path").alias(file or "_file"))
+    bound = bind_by_header(rows, file or "_file", columns)
+    return bound if file else bound.drop("_file")
 
 
 def write_raw_csv(df: DataFrame, path: str) -> bool:

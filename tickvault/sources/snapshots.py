@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tickvault.session import list_objects
+from tickvault.schemas import BAR_COLUMNS
+from tickvault.session import list_objects, matching_paths
+from tickvault.sources.files import read_csv_strings
 
 # path = <location> [ '/' <member> ]; location ends in csv_output_<run_id>.csv
 _RUN_PATH = r"^(.*?csv_output_(.*?)\.csv)(.*)$"
@@ -171,6 +173,28 @@ def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(files.select("path", "run_id"), "path")
 
 
+def complete_run_paths(spark: SparkSession, root: str) -> list[str]:
+    """Where the complete runs of the store under ``root`` are: single files, and folders with ``_SUCCESS``.
+
+    Looks at runs only, not at the files within them.
+    """
+    runs = f"{root.rstrip('/')}/cleaned_data/csv_output_*.csv"
+    single = [path for path, is_folder in matching_paths(spark, runs) if not is_folder]
+    return sorted(single + [path.rsplit("/", 1)[0] for path, _ in matching_paths(spark, f"{runs}/_SUCCESS")])
+
+
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The data lines of all complete runs in the store under ``root`` as text, with their ``run_id``.
+
+    Each file's own header names its fields. Fails when no run is complete.
+    """
+    paths = complete_run_paths(spark, root)
+    if not paths:
+        raise NoCompleteSnapshot(f"no complete snapshot run under {root}")
+    rows = read_csv_strings(spark, paths, file="_file")
+    return rows.select(*BAR_COLUMNS, F.regexp_extract("_file", _RUN_PATH, 2).alias("run_id"))
+
+
 class NoCompleteSnapshot(RuntimeError):
     """Raised when the snapshot store holds no complete run."""
 
