@@ -229,10 +229,10 @@ def test_hand_cases_match_reference_sql(hand, name):
     import duckdb
 
     from compare import compare
-    from tickvault import oracles
+    from tickvault.jobs import reference_sql
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.register("quote_responses", hand.toArrow())
-    missing, extra = compare(getattr(resp, name)(hand), con, oracles.ORACLES[name])
+    missing, extra = compare(getattr(resp, name)(hand), con, getattr(reference_sql, name.upper()))
     assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])

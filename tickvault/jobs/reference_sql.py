@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the reports and loads return.
 
-Each entry is an independent, set-based statement of a job's result over the
-stored tables (registered as views under their names). The tests run both the
+Each constant named like a job is an independent, set-based statement of its
+result over the stored tables (registered as views under their names). The tests run both the
 job and its statement and compare the rows. The statements share a few
 building blocks: typing of text bars, the latest complete snapshot run, and
 the global and per-symbol checkpoints.
@@ -12,14 +12,14 @@ _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?"
 _RUN_PATH = r"^(.*?csv_output_(.*?)\.csv)(.*)$"
 
 
-def _price(c: str) -> str:
+def price(c: str) -> str:
     return (
         f"CASE WHEN {c} IS NULL OR {c} IN ('', 'NaN') THEN NULL "
         f"WHEN regexp_full_match({c}, '{_NUMERAL}') THEN TRY_CAST({c} AS DECIMAL(18,4)) END"
     )
 
 
-def _volume(c: str) -> str:
+def volume(c: str) -> str:
     return (
         f"CASE WHEN {c} IS NULL OR {c} IN ('', 'NaN') THEN NULL "
         f"WHEN regexp_full_match({c}, '{_NUMERAL}') THEN TRY_CAST(TRY_CAST({c} AS DECIMAL(38,0)) AS BIGINT) END"
@@ -41,12 +41,12 @@ def typed(source: str, keep: str = "") -> str:
     extra = f", {keep}" if keep else ""
     ok = " AND ".join(
         [f"({_DATE_VALUE}) IS NOT NULL"]
-        + [_ok(c, _price(c)) for c in ("open", "high", "low", "close")]
-        + [_ok("volume", _volume("volume")), "symbol IS NOT NULL", "length(symbol) <= 255"]
+        + [_ok(c, price(c)) for c in ("open", "high", "low", "close")]
+        + [_ok("volume", volume("volume")), "symbol IS NOT NULL", "length(symbol) <= 255"]
     )
     return (
-        f"SELECT {_DATE_VALUE} AS date, {_price('open')} AS open, {_price('high')} AS high, "
-        f"{_price('low')} AS low, {_price('close')} AS close, {_volume('volume')} AS volume, symbol{extra} "
+        f"SELECT {_DATE_VALUE} AS date, {price('open')} AS open, {price('high')} AS high, "
+        f"{price('low')} AS low, {price('close')} AS close, {volume('volume')} AS volume, symbol{extra} "
         f"FROM {source} WHERE {ok}"
     )
 
@@ -55,8 +55,8 @@ def fault(source: str = "raw_bars") -> str:
     """Expression: first failing column of a text bar row, or null."""
     return (
         f"CASE WHEN ({_DATE_VALUE}) IS NULL THEN 'date' "
-        + "".join(f"WHEN NOT {_ok(c, _price(c))} THEN '{c}' " for c in ("open", "high", "low", "close"))
-        + f"WHEN NOT {_ok('volume', _volume('volume'))} THEN 'volume' "
+        + "".join(f"WHEN NOT {_ok(c, price(c))} THEN '{c}' " for c in ("open", "high", "low", "close"))
+        + f"WHEN NOT {_ok('volume', volume('volume'))} THEN 'volume' "
         "WHEN symbol IS NULL OR length(symbol) > 255 THEN 'symbol' END"
     )
 
@@ -88,7 +88,7 @@ objs0 AS (
 
 CUTOFF = "(SELECT max(high_water) FROM load_marks WHERE symbol IS NULL)"
 
-FIRST_PER_KEY = """
+FIRSTS_OF = """
   SELECT date, open, high, low, close, volume, symbol FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, date
       ORDER BY open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS rn
@@ -103,7 +103,7 @@ WITH {SNAPSHOT_CTES},
 typed_rows AS ({typed('batch_rows')}),
 filled AS ({FILLED.format(src='typed_rows', extra='')}),
 after AS (SELECT f.* FROM filled f {cutoff_filter}),
-firsts AS ({FIRST_PER_KEY.format(src='after')}),
+firsts AS ({FIRSTS_OF.format(src='after')}),
 {_KEYED_LOAD}"""
 
 
@@ -135,8 +135,7 @@ _PER_SYMBOL = (
 
 RAW_TYPED = f"typed_raw AS ({typed('raw_bars', 'source_file, landed_at')})"
 
-ORACLES: dict[str, str] = {
-    "null_profile": """
+NULL_PROFILE = """
 SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM (
   SELECT 'date' AS column_name, count(*) FILTER (WHERE date IS NULL) AS null_count, 1 AS o FROM raw_bars
   UNION ALL SELECT 'open', count(*) FILTER (WHERE open IS NULL), 2 FROM raw_bars
@@ -144,71 +143,91 @@ SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM (
   UNION ALL SELECT 'low', count(*) FILTER (WHERE low IS NULL), 4 FROM raw_bars
   UNION ALL SELECT 'close', count(*) FILTER (WHERE close IS NULL), 5 FROM raw_bars
   UNION ALL SELECT 'volume', count(*) FILTER (WHERE volume IS NULL), 6 FROM raw_bars
-  UNION ALL SELECT 'symbol', count(*) FILTER (WHERE symbol IS NULL), 7 FROM raw_bars) x ORDER BY o""",
-    "filter_null": "SELECT date, open, high, low, close, volume, symbol, source_file FROM raw_bars WHERE open IS NULL",
-    "scan_raw_strings": "SELECT date, open, high, low, close, volume, symbol, source_file FROM raw_bars",
-    "write_raw_csv": "SELECT date, open, high, low, close, volume, symbol FROM raw_bars",
-    "scan_raw_typed": f"WITH {RAW_TYPED} SELECT * FROM typed_raw",
-    "quarantine_bad_bars": f"""
+  UNION ALL SELECT 'symbol', count(*) FILTER (WHERE symbol IS NULL), 7 FROM raw_bars) x ORDER BY o"""
+
+FILTER_NULL = "SELECT date, open, high, low, close, volume, symbol, source_file FROM raw_bars WHERE open IS NULL"
+
+SCAN_RAW_STRINGS = "SELECT date, open, high, low, close, volume, symbol, source_file FROM raw_bars"
+
+WRITE_RAW_CSV = "SELECT date, open, high, low, close, volume, symbol FROM raw_bars"
+
+SCAN_RAW_TYPED = f"WITH {RAW_TYPED} SELECT * FROM typed_raw"
+
+QUARANTINE_BAD_BARS = f"""
 SELECT * FROM (SELECT date, open, high, low, close, volume, symbol, source_file, {fault()} AS reason FROM raw_bars) x
-WHERE reason IS NOT NULL""",
-    "check_row_constraints": f"""
+WHERE reason IS NOT NULL"""
+
+CHECK_ROW_CONSTRAINTS = f"""
 SELECT 'null symbol' AS rule, source_file, date, symbol FROM raw_bars WHERE symbol IS NULL
 UNION ALL SELECT 'long symbol', source_file, date, symbol FROM raw_bars WHERE length(symbol) > 255
-UNION ALL SELECT 'null date', source_file, date, symbol FROM raw_bars WHERE ({_DATE_VALUE}) IS NULL""",
-    "dedupe_rows": f"""
+UNION ALL SELECT 'null date', source_file, date, symbol FROM raw_bars WHERE ({_DATE_VALUE}) IS NULL"""
+
+DEDUPE_ROWS = f"""
 WITH {RAW_TYPED}
 SELECT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol, CAST(count(*) AS BIGINT) AS copies
-FROM typed_raw GROUP BY ALL""",
-    "clean_bars": f"""
+FROM typed_raw GROUP BY ALL"""
+
+CLEAN_BARS = f"""
 WITH {RAW_TYPED}
-SELECT DISTINCT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol FROM typed_raw""",
-    "text_variant_duplicates": f"""
+SELECT DISTINCT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol FROM typed_raw"""
+
+TEXT_VARIANT_DUPLICATES = f"""
 WITH t AS (
-  SELECT *, {_DATE_VALUE} AS d, {_price('open')} AS o, {_price('high')} AS h, {_price('low')} AS l,
-         {_price('close')} AS c, coalesce({_volume('volume')}, 0) AS v
+  SELECT *, {_DATE_VALUE} AS d, {price('open')} AS o, {price('high')} AS h, {price('low')} AS l,
+         {price('close')} AS c, coalesce({volume('volume')}, 0) AS v
   FROM raw_bars WHERE ({fault()}) IS NULL
 )
 SELECT d AS date, o AS open, h AS high, l AS low, c AS close, v AS volume, symbol,
        CAST(count(DISTINCT (date, open, high, low, close, volume, symbol)) AS BIGINT) AS variants
-FROM t GROUP BY d, o, h, l, c, v, symbol HAVING count(DISTINCT (date, open, high, low, close, volume, symbol)) >= 2""",
-    "clean_report": f"""
+FROM t GROUP BY d, o, h, l, c, v, symbol HAVING count(DISTINCT (date, open, high, low, close, volume, symbol)) >= 2"""
+
+CLEAN_REPORT = f"""
 WITH t AS (SELECT *, {fault()} AS fault FROM raw_bars),
 ty AS ({typed('raw_bars', 'source_file')})
 SELECT source_file, CAST(count(*) AS BIGINT) AS rows_read,
        CAST(count(*) FILTER (WHERE fault IS NOT NULL) AS BIGINT) AS rows_bad,
-       CAST(count(*) FILTER (WHERE fault IS NULL AND {_volume('volume')} IS NULL) AS BIGINT) AS volumes_filled,
+       CAST(count(*) FILTER (WHERE fault IS NULL AND {volume('volume')} IS NULL) AS BIGINT) AS volumes_filled,
        CAST(coalesce((SELECT count(*) FROM (SELECT DISTINCT date, open, high, low, close, coalesce(volume, 0), symbol
                       FROM ty WHERE ty.source_file = t.source_file)), 0) AS BIGINT) AS bars_kept
-FROM t GROUP BY source_file""",
-    "high_water_mark": f"SELECT max({_DATE_VALUE}) AS high_water FROM raw_bars",
-    "symbol_high_water": f"""
+FROM t GROUP BY source_file"""
+
+HIGH_WATER_MARK = f"SELECT max({_DATE_VALUE}) AS high_water FROM raw_bars"
+
+SYMBOL_HIGH_WATER = f"""
 SELECT symbol, max({_DATE_VALUE}) AS high_water FROM raw_bars
-WHERE symbol IS NOT NULL AND ({_DATE_VALUE}) IS NOT NULL GROUP BY symbol""",
-    "filter_after_cutoff": f"""
+WHERE symbol IS NOT NULL AND ({_DATE_VALUE}) IS NOT NULL GROUP BY symbol"""
+
+FILTER_AFTER_CUTOFF = f"""
 WITH {RAW_TYPED}
-SELECT date, open, high, low, close, volume, symbol, source_file FROM typed_raw f {_GLOBAL}""",
-    "filter_after_symbol_cutoff": f"""
+SELECT date, open, high, low, close, volume, symbol, source_file FROM typed_raw f {_GLOBAL}"""
+
+FILTER_AFTER_SYMBOL_CUTOFF = f"""
 WITH {RAW_TYPED}
-SELECT date, open, high, low, close, volume, symbol, source_file FROM typed_raw f {_PER_SYMBOL}""",
-    "distinct_symbols": f"WITH {RAW_TYPED} SELECT DISTINCT symbol FROM typed_raw f {_GLOBAL}",
-    "read_checkpoint": "SELECT symbol, max(high_water) AS high_water FROM load_marks GROUP BY symbol",
-    "stalled_symbols": f"""
+SELECT date, open, high, low, close, volume, symbol, source_file FROM typed_raw f {_PER_SYMBOL}"""
+
+DISTINCT_SYMBOLS = f"WITH {RAW_TYPED} SELECT DISTINCT symbol FROM typed_raw f {_GLOBAL}"
+
+READ_CHECKPOINT = "SELECT symbol, max(high_water) AS high_water FROM load_marks GROUP BY symbol"
+
+STALLED_SYMBOLS = f"""
 SELECT symbol, max(high_water) AS last_high, {CUTOFF} AS overall,
        CAST(date_diff('day', max(high_water), {CUTOFF}) AS INTEGER) AS behind_days
-FROM load_marks WHERE symbol IS NOT NULL GROUP BY symbol HAVING max(high_water) < {CUTOFF}""",
-    "late_bars": f"""
+FROM load_marks WHERE symbol IS NOT NULL GROUP BY symbol HAVING max(high_water) < {CUTOFF}"""
+
+LATE_BARS = f"""
 WITH {RAW_TYPED}
 SELECT DISTINCT ON (a.symbol, a.date, a.source_file) a.symbol, a.date, a.source_file, a.landed_at,
        (SELECT max(b.date) FROM typed_raw b WHERE b.symbol = a.symbol AND b.landed_at < a.landed_at) AS prior_high
 FROM typed_raw a
-WHERE EXISTS (SELECT 1 FROM typed_raw b WHERE b.symbol = a.symbol AND b.landed_at < a.landed_at AND b.date > a.date)""",
-    "new_prices": f"""
+WHERE EXISTS (SELECT 1 FROM typed_raw b WHERE b.symbol = a.symbol AND b.landed_at < a.landed_at AND b.date > a.date)"""
+
+NEW_PRICES = f"""
 WITH {RAW_TYPED},
 keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol)
 SELECT DISTINCT t.symbol, t.date FROM typed_raw t LEFT JOIN keys k USING (symbol)
-WHERE k.stock_id IS NULL OR NOT EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = t.date)""",
-    "lost_corrections": f"""
+WHERE k.stock_id IS NULL OR NOT EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = t.date)"""
+
+LOST_CORRECTIONS = f"""
 WITH {RAW_TYPED},
 bars AS (SELECT DISTINCT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol FROM typed_raw),
 keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol)
@@ -216,12 +235,14 @@ SELECT b.date, b.open, b.high, b.low, b.close, b.volume, b.symbol FROM bars b JO
 WHERE EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = b.date)
   AND NOT EXISTS (SELECT 1 FROM price_table p WHERE p.stock_id = k.stock_id AND p.date = b.date
     AND p.open IS NOT DISTINCT FROM b.open AND p.high IS NOT DISTINCT FROM b.high AND p.low IS NOT DISTINCT FROM b.low
-    AND p.close IS NOT DISTINCT FROM b.close AND p.volume IS NOT DISTINCT FROM b.volume)""",
-    "preview": """
+    AND p.close IS NOT DISTINCT FROM b.close AND p.volume IS NOT DISTINCT FROM b.volume)"""
+
+PREVIEW = """
 SELECT date, open, high, low, close, volume, symbol, source_file, landed_at FROM raw_bars
 ORDER BY landed_at NULLS FIRST, source_file NULLS FIRST, symbol NULLS FIRST, date NULLS FIRST, open NULLS FIRST,
-         high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST LIMIT 20""",
-    "new_price_rows": f"""
+         high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST LIMIT 20"""
+
+NEW_PRICE_ROWS = f"""
 WITH {RAW_TYPED},
 filled AS (SELECT date, open, high, low, close, coalesce(volume, 0) AS volume, symbol, landed_at FROM typed_raw),
 after AS (SELECT * FROM filled f {_GLOBAL}),
@@ -235,86 +256,105 @@ new_syms AS (
   FROM (SELECT DISTINCT symbol FROM firsts WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s),
 all_keys AS (SELECT * FROM keys UNION ALL SELECT * FROM new_syms)
 SELECT CAST(k.stock_id AS BIGINT) AS stock_id, f.date, f.open, f.high, f.low, f.close, f.volume, f.symbol
-FROM firsts f JOIN all_keys k USING (symbol)""",
-    # snapshot store
-    "list_snapshot_files": f"""
+FROM firsts f JOIN all_keys k USING (symbol)"""
+
+# snapshot store
+LIST_SNAPSHOT_FILES = f"""
 SELECT path, regexp_extract(path, '[^/]*$') AS name,
        CASE WHEN contains(path, 'csv_output_') THEN regexp_extract(path, '{_RUN_PATH}', 2) END AS run_id
-FROM snapshot_files WHERE ends_with(path, '.csv')""",
-    "latest_file_by_name": """
+FROM snapshot_files WHERE ends_with(path, '.csv')"""
+
+LATEST_FILE_BY_NAME = """
 SELECT path, regexp_extract(path, '[^/]*$') AS name FROM snapshot_files WHERE ends_with(path, '.csv')
-ORDER BY regexp_extract(path, '[^/]*$') DESC, path DESC LIMIT 1""",
-    "latest_complete_run": f"WITH {SNAPSHOT_CTES} SELECT run_id, location, CAST(csv_files AS INTEGER) AS csv_files FROM latest",
-    "incomplete_runs": f"""
+ORDER BY regexp_extract(path, '[^/]*$') DESC, path DESC LIMIT 1"""
+
+LATEST_COMPLETE_RUN = f"WITH {SNAPSHOT_CTES} SELECT run_id, location, CAST(csv_files AS INTEGER) AS csv_files FROM latest"
+
+INCOMPLETE_RUNS = f"""
 WITH {SNAPSHOT_CTES}
-SELECT run_id, location AS folder, CAST(objects AS BIGINT) AS objects, last_modified FROM runs WHERE NOT (single OR marker)""",
-    "union_layouts": f"""
+SELECT run_id, location AS folder, CAST(objects AS BIGINT) AS objects, last_modified FROM runs WHERE NOT (single OR marker)"""
+
+UNION_LAYOUTS = f"""
 WITH {SNAPSHOT_CTES}
 SELECT f.run_id, r.path, r.line_no, r.date, r.open, r.high, r.low, r.close, r.volume, r.symbol
-FROM snapshot_rows r JOIN run_files f USING (path)""",
-    "scan_latest_snapshot": f"""
+FROM snapshot_rows r JOIN run_files f USING (path)"""
+
+SCAN_LATEST_SNAPSHOT = f"""
 WITH {SNAPSHOT_CTES}
-SELECT path, line_no, date, open, high, low, close, volume, symbol FROM batch_rows""",
-    "first_per_key": f"""
+SELECT path, line_no, date, open, high, low, close, volume, symbol FROM batch_rows"""
+
+FIRST_PER_KEY = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
 filled AS ({FILLED.format(src='typed_rows', extra='')})
-{FIRST_PER_KEY.format(src='filled')}""",
-    "sort_bars": f"""
+{FIRSTS_OF.format(src='filled')}"""
+
+SORT_BARS = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
 filled AS ({FILLED.format(src='typed_rows', extra='')})
 SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY date, open ASC NULLS LAST, high ASC NULLS LAST,
-  low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS INTEGER) AS seq FROM filled""",
-    "batch_counts": f"""
+  low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS INTEGER) AS seq FROM filled"""
+
+BATCH_COUNTS = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
 after AS (SELECT * FROM typed_rows f {_GLOBAL})
 SELECT CAST((SELECT count(*) FROM batch_rows) AS BIGINT) AS rows_read,
        CAST((SELECT count(*) FROM typed_rows) AS BIGINT) AS rows_typed,
        CAST((SELECT count(*) FROM after) AS BIGINT) AS rows_after_cutoff,
-       CAST((SELECT count(*) FROM (SELECT DISTINCT symbol, date FROM after)) AS BIGINT) AS rows_offered""",
-    "lookup_stock_id": f"""
+       CAST((SELECT count(*) FROM (SELECT DISTINCT symbol, date FROM after)) AS BIGINT) AS rows_offered"""
+
+LOOKUP_STOCK_ID = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows', 'path, line_no')}),
 keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol)
-SELECT t.path, t.line_no, t.symbol, t.date, CAST(k.stock_id AS BIGINT) AS stock_id FROM typed_rows t LEFT JOIN keys k USING (symbol)""",
-    "new_symbols": f"""
+SELECT t.path, t.line_no, t.symbol, t.date, CAST(k.stock_id AS BIGINT) AS stock_id FROM typed_rows t LEFT JOIN keys k USING (symbol)"""
+
+NEW_SYMBOLS = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')})
-SELECT DISTINCT symbol FROM typed_rows WHERE symbol NOT IN (SELECT symbol FROM stock_table)""",
-    "assign_stock_ids": f"""
+SELECT DISTINCT symbol FROM typed_rows WHERE symbol NOT IN (SELECT symbol FROM stock_table)"""
+
+ASSIGN_STOCK_IDS = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')})
 SELECT symbol, CAST((SELECT coalesce(max(stock_id), 0) FROM stock_table) + row_number() OVER (ORDER BY symbol) AS BIGINT) AS stock_id
-FROM (SELECT DISTINCT symbol FROM typed_rows WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s""",
-    "load_stocks": f"""
+FROM (SELECT DISTINCT symbol FROM typed_rows WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s"""
+
+LOAD_STOCKS = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
 after AS (SELECT * FROM typed_rows f {_GLOBAL})
 SELECT stock_id, symbol FROM stock_table
 UNION ALL
 SELECT CAST((SELECT coalesce(max(stock_id), 0) FROM stock_table) + row_number() OVER (ORDER BY symbol) AS BIGINT), symbol
-FROM (SELECT DISTINCT symbol FROM after WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s""",
-    "advance_checkpoint": f"""
+FROM (SELECT DISTINCT symbol FROM after WHERE symbol NOT IN (SELECT symbol FROM stock_table)) s"""
+
+ADVANCE_CHECKPOINT = f"""
 WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
 after AS (SELECT * FROM typed_rows f {_GLOBAL})
 SELECT symbol, max(date) AS high_water FROM after GROUP BY symbol
-UNION ALL SELECT NULL, max(date) FROM after HAVING count(*) > 0""",
-    "load_increment": _batch_load(_GLOBAL),
-    "load_increment_by_symbol": _batch_load(_PER_SYMBOL),
-    "replay_without_checkpoint": _batch_load(""),
-    # warehouse checks
-    "orphan_prices": """
-SELECT * FROM price_table p WHERE p.stock_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stock_table s WHERE s.stock_id = p.stock_id)""",
-    "duplicate_keys": """
+UNION ALL SELECT NULL, max(date) FROM after HAVING count(*) > 0"""
+
+LOAD_INCREMENT = _batch_load(_GLOBAL)
+
+LOAD_INCREMENT_BY_SYMBOL = _batch_load(_PER_SYMBOL)
+
+REPLAY_WITHOUT_CHECKPOINT = _batch_load("")
+
+# warehouse checks
+ORPHAN_PRICES = """
+SELECT * FROM price_table p WHERE p.stock_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stock_table s WHERE s.stock_id = p.stock_id)"""
+
+DUPLICATE_KEYS = """
 SELECT 'stock_table' AS table_name, 'stock_id' AS key_name, CAST(stock_id AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS copies
 FROM stock_table WHERE stock_id IS NOT NULL GROUP BY stock_id HAVING count(*) > 1
 UNION ALL SELECT 'stock_table', 'symbol', symbol, count(*) FROM stock_table WHERE symbol IS NOT NULL GROUP BY symbol HAVING count(*) > 1
 UNION ALL SELECT 'price_table', 'id', CAST(id AS VARCHAR), count(*) FROM price_table WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 UNION ALL SELECT 'price_table', 'stock_id,date', CAST(stock_id AS VARCHAR) || ',' || strftime(date, '%Y-%m-%d'), count(*)
-FROM price_table WHERE stock_id IS NOT NULL AND date IS NOT NULL GROUP BY stock_id, date HAVING count(*) > 1""",
-    # quotes
-    "dedupe_watchlist": """
+FROM price_table WHERE stock_id IS NOT NULL AND date IS NOT NULL GROUP BY stock_id, date HAVING count(*) > 1"""
+
+# quotes
+DEDUPE_WATCHLIST = """
 SELECT run_id, symbol, CAST(count(*) AS BIGINT) AS requests, min(request_id) AS first_request_id
-FROM watchlist WHERE symbol IS NOT NULL GROUP BY run_id, symbol""",
-}
+FROM watchlist WHERE symbol IS NOT NULL GROUP BY run_id, symbol"""
 
-ORACLES["write_snapshot"] = ORACLES["clean_bars"]
-ORACLES["stream_clean"] = ORACLES["clean_bars"]
+WRITE_SNAPSHOT = CLEAN_BARS
+STREAM_CLEAN = CLEAN_BARS
 
 _FIRST_LANDED = f"""
 {RAW_TYPED},
@@ -324,7 +364,7 @@ firsts AS (
       open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST, close ASC NULLS LAST, volume ASC NULLS LAST) AS rn
     FROM filled) x WHERE rn = 1)"""
 
-ORACLES["first_load"] = f"""
+FIRST_LOAD = f"""
 WITH {_FIRST_LANDED},
 stocks AS (SELECT symbol, row_number() OVER (ORDER BY symbol) AS stock_id FROM (SELECT DISTINCT symbol FROM firsts) s)
 SELECT f.symbol, CAST(s.stock_id AS BIGINT) AS stock_id,
@@ -332,7 +372,7 @@ SELECT f.symbol, CAST(s.stock_id AS BIGINT) AS stock_id,
        f.date, f.open, f.high, f.low, f.close, f.volume
 FROM firsts f JOIN stocks s USING (symbol)"""
 
-ORACLES["load_prices"] = f"""
+LOAD_PRICES = f"""
 WITH {_FIRST_LANDED},
 keys AS (SELECT symbol, min(stock_id) AS stock_id FROM stock_table GROUP BY symbol),
 fresh AS (
@@ -342,19 +382,19 @@ SELECT CAST((SELECT coalesce(max(id), 0) FROM price_table) + row_number() OVER (
        CAST(stock_id AS BIGINT) AS stock_id, date, open, high, low, close, volume
 FROM fresh"""
 
-ORACLES["unknown_symbols"] = f"""
+UNKNOWN_SYMBOLS = f"""
 WITH {RAW_TYPED}
 SELECT DISTINCT symbol FROM typed_raw WHERE symbol NOT IN (SELECT symbol FROM stock_table)"""
 
-ORACLES["assign_price_ids"] = f"SELECT id, stock_id, date FROM ({_batch_load(_GLOBAL)})"
+ASSIGN_PRICE_IDS = f"SELECT id, stock_id, date FROM ({_batch_load(_GLOBAL)})"
 
-ORACLES["rerun_load"] = f"""
+RERUN_LOAD = f"""
 SELECT p.id, s.symbol, p.date, p.open, p.high, p.low, p.close, p.volume
 FROM price_table p LEFT JOIN (SELECT stock_id, min(symbol) AS symbol FROM stock_table GROUP BY stock_id) s USING (stock_id)
 UNION ALL
 SELECT id, symbol, date, open, high, low, close, volume FROM ({_batch_load(_GLOBAL)})"""
 
-ORACLES["warehouse_integrity"] = """
+WAREHOUSE_INTEGRITY = """
 WITH keys AS (SELECT symbol, stock_id FROM stock_table)
 SELECT 'duplicate stock_id' AS check_name, CAST(count(*) AS BIGINT) AS violations FROM (
   SELECT stock_id FROM stock_table WHERE stock_id IS NOT NULL GROUP BY stock_id HAVING count(*) > 1)
@@ -371,7 +411,7 @@ UNION ALL SELECT 'null symbol', count(*) FROM stock_table WHERE symbol IS NULL
 UNION ALL SELECT 'long symbol', count(*) FROM stock_table WHERE length(symbol) > 255
 UNION ALL SELECT 'null date', count(*) FROM price_table WHERE date IS NULL"""
 
-ORACLES["create_tables"] = """
+CREATE_TABLES = """
 SELECT * FROM (VALUES
   ('stock_table', 'stock_id', 'BIGINT', 1), ('stock_table', 'symbol', 'STRING', 2),
   ('price_table', 'id', 'BIGINT', 1), ('price_table', 'stock_id', 'BIGINT', 2), ('price_table', 'date', 'DATE', 3),
@@ -380,7 +420,7 @@ SELECT * FROM (VALUES
   ('price_table', 'volume', 'BIGINT', 8)
 ) AS t(table_name, column_name, data_type, position)"""
 
-ORACLES["parse_dates"] = r"""
+PARSE_DATES = r"""
 SELECT date_text, d AS date, d IS NOT NULL AS valid FROM (
   SELECT date_text,
     CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -393,7 +433,7 @@ _MEASURE_TEXTS = " UNION ALL ".join(
     f"SELECT DISTINCT '{c}' AS column_name, {c} AS text FROM raw_bars WHERE {c} IS NOT NULL"
     for c in ("open", "high", "low", "close", "volume")
 )
-ORACLES["parse_numbers"] = f"""
+PARSE_NUMBERS = f"""
 WITH texts AS ({_MEASURE_TEXTS}),
 valued AS (
   SELECT column_name, text,
@@ -413,7 +453,7 @@ _SERIES_PATH = '$."Time Series (Daily)"'
 _ERROR_PATH = '$."Error Message"'
 _FIELDS = "('1. open', '2. high', '3. low', '4. close', '5. volume')"
 
-_RESPONSES = f"""
+RESPONSES = f"""
 decoded AS (
   SELECT q.*, parsed,
     CASE WHEN parsed AND json_type(json_extract(body, '{_SERIES_PATH}')) = 'OBJECT'
@@ -453,37 +493,37 @@ accepted_entries AS (
          json_extract_string(e.value, '$."5. volume"') AS volume
   FROM verdict v JOIN entry_ok e USING (request_id, attempt) WHERE v.reason IS NULL)"""
 
-ORACLES["parse_payload"] = f"""
-WITH {_RESPONSES}
+PARSE_PAYLOAD = f"""
+WITH {RESPONSES}
 SELECT request_id, attempt, parsed, CASE WHEN parsed THEN CAST(n_keys AS INTEGER) END AS entries, error_message
 FROM verdict"""
 
-ORACLES["split_responses"] = f"""
-WITH {_RESPONSES}
+SPLIT_RESPONSES = f"""
+WITH {RESPONSES}
 SELECT request_id, attempt, symbol, reason IS NULL AS accepted, reason FROM verdict"""
 
-ORACLES["payload_error"] = f"""
-WITH {_RESPONSES}
+PAYLOAD_ERROR = f"""
+WITH {RESPONSES}
 SELECT request_id, attempt, symbol, coalesce(error_message, 'No data available') AS message
 FROM verdict WHERE status = 200 AND parsed AND n_keys = 0"""
 
-ORACLES["explode_series"] = f"""
-WITH {_RESPONSES}
+EXPLODE_SERIES = f"""
+WITH {RESPONSES}
 SELECT request_id, attempt, symbol, date, open, high, low, close, volume FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id, attempt, date ORDER BY pos DESC) AS rn
   FROM accepted_entries) x WHERE rn = 1"""
 
-ORACLES["responses_to_bars"] = f"""
-WITH {_RESPONSES}
-SELECT date, {_price('open')} AS open, {_price('high')} AS high, {_price('low')} AS low,
-       {_price('close')} AS close, {_volume('volume')} AS volume, symbol
+RESPONSES_TO_BARS = f"""
+WITH {RESPONSES}
+SELECT date, {price('open')} AS open, {price('high')} AS high, {price('low')} AS low,
+       {price('close')} AS close, {volume('volume')} AS volume, symbol
 FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC NULLS LAST,
       request_id DESC NULLS LAST, attempt DESC NULLS LAST, pos DESC) AS rn
   FROM accepted_entries) x WHERE rn = 1"""
 
-ORACLES["reject_report"] = f"""
-WITH {_RESPONSES},
+REJECT_REPORT = f"""
+WITH {RESPONSES},
 last AS (
   SELECT request_id, reason FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC NULLS LAST) AS rn
@@ -493,32 +533,70 @@ SELECT w.request_id, w.run_id, w.symbol,
 FROM watchlist w LEFT JOIN last l USING (request_id)
 WHERE l.request_id IS NULL OR l.reason IS NOT NULL"""
 
-ORACLES["symbols_without_data"] = f"""
-WITH {_RESPONSES},
+SYMBOLS_WITHOUT_DATA = f"""
+WITH {RESPONSES},
 served AS (SELECT DISTINCT request_id FROM verdict WHERE reason IS NULL)
 SELECT run_id, symbol FROM watchlist w WHERE symbol IS NOT NULL
 GROUP BY run_id, symbol
 HAVING NOT bool_or(w.request_id IN (SELECT request_id FROM served))"""
 
-ORACLES["build_request_urls"] = """
+BUILD_REQUEST_URLS = """
 SELECT request_id,
   'https://quotes.example.invalid/query?function=' || url_encode(function)
   || '&symbol=' || url_encode(symbol) || '&outputsize=' || url_encode(coalesce(outputsize, 'full')) AS url
 FROM watchlist"""
 
-ORACLES["extract_increment"] = f"""
-SELECT * FROM ({ORACLES["responses_to_bars"]}) bars WHERE {CUTOFF} IS NULL OR date > {CUTOFF}"""
+EXTRACT_INCREMENT = f"""
+SELECT * FROM ({RESPONSES_TO_BARS}) bars WHERE {CUTOFF} IS NULL OR date > {CUTOFF}"""
 
-ORACLES["daily_run"] = f"""
-WITH {_RESPONSES},
+DAILY_RUN = f"""
+WITH {RESPONSES},
 freshest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC NULLS LAST,
         request_id DESC NULLS LAST, attempt DESC NULLS LAST, pos DESC) AS rn
     FROM accepted_entries) x WHERE rn = 1),
 bars AS (
-  SELECT date, {_price('open')} AS open, {_price('high')} AS high, {_price('low')} AS low,
-         {_price('close')} AS close, coalesce({_volume('volume')}, 0) AS volume, symbol
+  SELECT date, {price('open')} AS open, {price('high')} AS high, {price('low')} AS low,
+         {price('close')} AS close, coalesce({volume('volume')}, 0) AS volume, symbol
   FROM freshest WHERE symbol IS NOT NULL AND length(symbol) <= 255),
 firsts AS (SELECT f.* FROM bars f {_PER_SYMBOL}),
 {_KEYED_LOAD}"""
+
+LOAD_SYMBOL_MARKS = f"""
+WITH {SNAPSHOT_CTES}, typed_rows AS ({typed('batch_rows')}),
+after AS (SELECT f.* FROM typed_rows f {_PER_SYMBOL})
+SELECT (SELECT run_id FROM latest) AS run_id, symbol, max(date) AS high_water FROM after GROUP BY symbol"""
+
+APPLY_CORRECTIONS = f"""
+WITH {RAW_TYPED},
+last AS (
+  SELECT * FROM typed_raw QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at DESC,
+    open NULLS LAST, high NULLS LAST, low NULLS LAST, close NULLS LAST, volume NULLS LAST) = 1)
+SELECT p.id, p.stock_id, s.symbol, p.date, coalesce(l.open, p.open) AS open, coalesce(l.high, p.high) AS high,
+       coalesce(l.low, p.low) AS low, coalesce(l.close, p.close) AS close, coalesce(l.volume, p.volume) AS volume
+FROM price_table p JOIN stock_table s USING (stock_id) JOIN last l ON l.symbol = s.symbol AND l.date = p.date
+WHERE l.open <> coalesce(p.open, l.open + 1) OR l.high <> coalesce(p.high, l.high + 1)
+   OR l.low <> coalesce(p.low, l.low + 1) OR l.close <> coalesce(p.close, l.close + 1)
+   OR l.volume <> coalesce(p.volume, l.volume + 1)"""
+
+WEEKLY_BARS = """
+WITH facts AS (
+  SELECT * FROM price_table WHERE stock_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stock_id, date ORDER BY id) = 1
+)
+SELECT s.stock_id, s.symbol, CAST(date_trunc('week', f.date) AS DATE) AS week_start,
+       arg_min_null(f.open, f.date) AS open, max(f.high) AS high, min(f.low) AS low,
+       arg_max_null(f.close, f.date) AS close, CAST(sum(f.volume) AS BIGINT) AS volume, count(*) AS days
+FROM facts f JOIN stock_table s USING (stock_id) GROUP BY ALL"""
+
+PRICE_GAPS = """
+WITH days AS (SELECT DISTINCT date FROM price_table),
+facts AS (SELECT DISTINCT stock_id, date FROM price_table WHERE stock_id IN (SELECT stock_id FROM stock_table)),
+missing AS (
+  SELECT f.stock_id, d.date, (SELECT count(*) FROM facts x WHERE x.stock_id = f.stock_id AND x.date < d.date) AS gap
+  FROM (SELECT stock_id, min(date) AS first FROM facts GROUP BY stock_id) f JOIN days d ON d.date > f.first
+  WHERE NOT EXISTS (SELECT 1 FROM facts x WHERE x.stock_id = f.stock_id AND x.date = d.date)
+)
+SELECT m.stock_id, s.symbol, min(m.date) AS first_missing, max(m.date) AS last_missing, count(*) AS missing_days
+FROM missing m JOIN stock_table s USING (stock_id) GROUP BY m.stock_id, s.symbol, m.gap"""
