@@ -129,13 +129,15 @@ def stored_price_keys(
     return keys.select("stock_id", "date")
 
 
-def missing_facts(keyed: DataFrame, prices: DataFrame) -> DataFrame:
+def missing_facts(keyed: DataFrame, prices: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     """Keyed bars whose (stock_id, date) the fact table does not hold.
 
-    Only the years that the bars are of are read: one late bar does not open all years since.
+    Only the years that the bars are of are read: one late bar does not open all years since. ``bars`` may give
+    a stored table with the same dates, which is cheaper to look through than ``keyed``.
     """
     years = F.collect_set(F.year("date")).alias("years")
-    bounds = keyed.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), years).collect()[0]
+    dates = keyed if bars is None else bars
+    bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), years).collect()[0]
     stored = stored_price_keys(prices, bounds["lo"], bounds["hi"], sorted(bounds["years"]))
     return keyed.join(stored, ["stock_id", "date"], "left_anti")
 
@@ -364,22 +366,20 @@ class Warehouse:
         """
         self.create_tables()
         batch = batch.checkpoint(eager=True)
-        new_stocks = assign_stock_ids(batch, self.stocks(), base=self.max_key(STOCKS, "stock_id"))
-        unknown = None
-        if not add_symbols:
-            unknown = new_symbols(batch, self.stocks()).checkpoint(eager=True)
-            new_stocks = new_stocks.where(F.lit(False))
-        if not new_stocks.isEmpty():
+        absent = new_symbols(batch, self.stocks()).checkpoint()
+        new_stocks = self.spark.createDataFrame([], "symbol string, stock_id long")
+        if add_symbols and not absent.isEmpty():
+            new_stocks = number_rows(absent, ["symbol"], "stock_id", base=self.max_key(STOCKS, "stock_id"))
             self.append_stocks(new_stocks)
         if stop_after_stocks:
             return LoadResult(new_stocks, None, None)
 
         keyed = batch.join(stock_keys(self.stocks()), "symbol")
-        facts = assign_price_ids(
-            missing_facts(keyed, self.prices(with_year=True)), self.prices(), base=self.max_key(PRICES, "id")
+        facts = number_rows(
+            missing_facts(keyed, self.prices(with_year=True), batch), ["stock_id", "date"], "id", base=self.max_key(PRICES, "id")
         )
         further = [c for c in batch.columns if c not in BAR_COLUMNS]
-        facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS, *further)
+        facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS, *further).checkpoint()
         if not facts.isEmpty():
             self.append_prices(facts)
 
@@ -392,4 +392,4 @@ class Warehouse:
                 written = written.where(F.col("symbol").isNotNull())
             written = written.checkpoint(eager=True)
             self.append_marks(written, run_id)
-        return LoadResult(new_stocks, facts, written, unknown)
+        return LoadResult(new_stocks, facts, written, None if add_symbols else absent)
