@@ -53,8 +53,8 @@ def extract_runs(watchlist: DataFrame, responses: DataFrame, raw_path: str | Non
     A run writes the bars after the cutoff and moves the cutoff to its greatest
     written date; a run with nothing new keeps it. Hence the cutoff of a run is
     the greatest bar date of all earlier runs, a running maximum over runs, and
-    the whole replay is one plan. The raw file ends as the last writing run
-    left it. Returns every run's written bars with ``run_id``.
+    all cutoffs are found in one plan. Then each writing run replaces the raw
+    file in turn. Returns every run's written bars with ``run_id``.
     """
     tagged = responses.join(watchlist.select("request_id", "run_id"), "request_id")
     from tickvault.operators.responses import accepted_responses
@@ -86,7 +86,6 @@ def extract_runs(watchlist: DataFrame, responses: DataFrame, raw_path: str | Non
         .checkpoint(eager=True)
     )
     if raw_path:
-        last = written.agg(F.max("run_id")).collect()[0][0]
-        if last is not None:
-            write_raw_csv(written.where(F.col("run_id") == last), raw_path)
+        for (run_id,) in written.select("run_id").distinct().orderBy("run_id").collect():
+            write_raw_csv(written.where(F.col("run_id") == run_id), raw_path)
     return written
