@@ -236,3 +236,9 @@ def test_hand_cases_match_reference_sql(hand, name):
     con.register("quote_responses", hand.toArrow())
     missing, extra = compare(getattr(resp, name)(hand), con, getattr(reference_sql, name.upper()))
     assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
+
+
+def test_each_decoding_step_stands_once_in_the_plan(hand):
+    """Completeness, members, series, and the fallback for a series of other values."""
+    plan = resp.responses_to_bars(hand)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") <= 4
