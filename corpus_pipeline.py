@@ -7,7 +7,6 @@ table. All but the last return the columns of ``documents``.
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickvault.llm import contamination, packing, personal, quality, simhash
 from tickvault.session import fresh_dir
@@ -23,18 +22,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-copies.
-
-    Of rows that repeat that id, one stays; documents without an id stay if no other names their group.
-    """
-    groups = simhash.near_duplicates(docs)
-    extra = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-    others = extra.select("doc_id").distinct().checkpoint()
-    kept = docs.join(others, docs["doc_id"].eqNullSafe(others["doc_id"]), "left_anti")
-    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = repeated.checkpoint()
-    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    """Keeps one row of each group of near-copies: that with the smallest id, or any if none has an id."""
+    return simhash.keep_one(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

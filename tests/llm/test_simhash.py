@@ -73,3 +73,12 @@ def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 900), (500, 501)], "x long, y long")
     roots = {r.node: r.root for r in connected(edges).collect()}
     assert roots == {i: 0 for i in range(301)} | {500: 500, 501: 500}
+
+
+def test_one_row_of_each_group_stays(spark):
+    own = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcde"]
+    rows = [(1, ""), (None, ""), (None, own[0]), (None, own[1]), (None, own[1]), (2, own[2]), (3, own[2]), (3, own[3]), (3, own[4]), (3, own[4])]
+    docs = documents(spark, rows)
+    kept = sorted((r.text, r.doc_id) for r in simhash.keep_one(docs).collect())
+    assert kept == [("", 1), (own[0], None), (own[1], None), (own[2], 2), (own[3], 3), (own[4], 3)]
+    assert simhash.keep_one(docs).columns == docs.columns

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.batches import map_texts, texts_of
 from tickvault.llm.components import connected
+from tickvault.llm.keys import row_key
 
 GROUP = 200
 ALL_BITS = (1 << 64) - 1
@@ -40,14 +41,18 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(counts * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and the fingerprint of each text, as a signed long. A null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 3, *keys: str) -> DataFrame:
+    """``doc_id``, the texts in ``keys`` and the fingerprint of each text, as a signed long.
+
+    A null text counts as empty.
+    """
 
     def work(batch: pa.RecordBatch) -> dict:
         prints = np.array([fingerprint(t, shingle) for t in texts_of(batch)], np.uint64).view(np.int64)
-        return {"doc_id": batch.column("doc_id"), "fingerprint": prints}
+        return {c: batch.column(c) for c in ("doc_id", *keys)} | {"fingerprint": prints}
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, fingerprint long")
+    schema = ", ".join(["doc_id long", *(f"{key} string" for key in keys), "fingerprint long"])
+    return map_texts(docs.select(F.col("doc_id").cast("long"), *keys, "text"), work, schema)
 
 
 def close_pairs(values: np.ndarray, groups: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +139,15 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
         rows = shared.where(F.col("n") > GROUP).select("fingerprint").distinct().checkpoint()
 
 
+def _rooted(prints: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint, first_id, root``: each fingerprint, its smallest ``doc_id`` and what stands for its group."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    roots = connected(close_links(distinct.select("fingerprint"), distance))
+    roots = roots.withColumnRenamed("node", "fingerprint").checkpoint()
+    known = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return known.checkpoint()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Groups documents whose fingerprints differ in at most ``distance`` bits, directly or by a chain.
 
@@ -143,11 +157,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     id take part in links but never name a group; a group of such rows alone has a null ``component_id``.
     """
     prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected(close_links(distinct.select("fingerprint"), distance))
-    roots = roots.withColumnRenamed("node", "fingerprint").checkpoint()
-    known = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    known = known.checkpoint()
+    known = _rooted(prints, distance)
     names = known.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     known = known.join(names, "root").select("fingerprint", "component_id").checkpoint()
     return prints.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """One row of each group of near-copies, with all columns of ``docs``.
+
+    It is the row with the smallest ``doc_id``; rows without an id come last. Rows are told apart by id and
+    text, so another text under the same id, or without one, stays if its own group has no better row.
+    """
+    keyed = docs.withColumn("row_key", row_key("doc_id"))
+    prints = fingerprints(keyed, shingle, "row_key").checkpoint()
+    rows = prints.join(_rooted(prints, distance).drop("first_id"), "fingerprint")
+    rows = rows.groupBy("row_key", "doc_id", "root").agg(F.count("*").alias("n")).checkpoint()
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "n")).alias("best")
+    first = rows.groupBy("root").agg(best).select("best.row_key", "best.n").checkpoint()
+    repeated = first.where("n > 1").select("row_key").checkpoint()
+    others = rows.join(first, "row_key", "left_anti").select("row_key").union(repeated).checkpoint()
+    once = keyed.join(others, "row_key", "left_anti").select(docs.columns)
+    return once.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns))
