@@ -57,3 +57,10 @@ def test_near_copies_are_found_and_odd_rows_are_not(spark):
     assert [(r.doc_id, r.item_id, r.start_word) for r in found.collect()] == [(30, 1, 1)]
     assert contamination.find_benchmark(docs.limit(0), items).count() == 0
     assert contamination.find_benchmark(docs, items.limit(0)).count() == 0
+
+
+def test_a_repeated_row_hides_no_item(spark):
+    item = " ".join(f"w{i}" for i in range(30))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = contamination.find_benchmark(documents(spark, [(7, item), (7, item)]), items).collect()
+    assert [(r.doc_id, r.similarity) for r in found] == [(7, 1.0)]

@@ -102,7 +102,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = shared.select("doc_id", "use.item_id", "use.size", start.alias("start")).distinct().checkpoint()
 
     found = windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("places")).checkpoint()
-    again = with_shingles(docs.join(found, "doc_id"), "doc_id", "places")
+    once = docs.join(found, "doc_id").dropDuplicates(["doc_id", "text"])
+    again = with_shingles(once, "doc_id", "places")
     again = again.select("doc_id", "shingles", F.explode_outer("places").alias("p"))
     cut = F.slice("shingles", F.col("p.start") + 1, F.greatest(F.col("p.size"), F.lit(1)))
     again = again.select("doc_id", "p.start", "p.size", F.xxhash64("shingles").alias("copy"), F.explode_outer(cut).alias("shingle"))
