@@ -28,8 +28,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents in which a benchmark item stands."""
-    leaks = contamination.find_benchmark(docs, _table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct().checkpoint(), "doc_id", "left_anti").select(docs.columns)
+    return contamination.without_leaks(docs, _table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,3 +64,12 @@ def test_a_repeated_row_hides_no_item(spark):
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     found = contamination.find_benchmark(documents(spark, [(7, item), (7, item)]), items).collect()
     assert [(r.doc_id, r.similarity) for r in found] == [(7, 1.0)]
+
+
+def test_repeated_rows_and_missing_ids_hide_no_item(spark):
+    item, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    items = spark.createDataFrame([(1, item), (1, other), (None, other)], "item_id long, text string")
+    docs = documents(spark, [(7, f"so {item}"), (7, f"so {item}"), (8, other), (None, item), (None, "a clean text"), (9, "clean")])
+    found = sorted(map(str, map(tuple, contamination.find_benchmark(docs, items).collect())))
+    assert found == ["(7, 1, 1, 1.0)", "(8, 1, 0, 1.0)", "(8, None, 0, 1.0)", "(None, 1, 0, 1.0)"]
+    assert {r.text for r in contamination.without_leaks(docs, items).collect()} == {"a clean text", "clean"}

@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.llm.keys import id_of, row_key
+
 SHINGLE, SIMILARITY, RADIUS, BLOCK_RADIUS = 5, 0.8, 19, 3
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 BROADCAST_ROWS = 1_000_000
@@ -73,58 +75,75 @@ def _index(items: DataFrame) -> DataFrame:
         return F.transform(F.array(*map(F.lit, flips)), moved)
 
     entries = [entry(number) for number in range(len(BLOCKS))]
-    return items.select("item_id", "item_print", F.explode(F.concat(*entries)).alias("e")).select(
-        "item_id", "item_print", "e.block", "e.value"
+    return items.select("item", "item_print", F.explode(F.concat(*entries)).alias("e")).select(
+        "item", "item_print", "e.block", "e.value"
     )
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, start_word, similarity`` for each document and the items found in it.
-
-    ``start_word`` is where the most similar window begins, counted from 0; the first one on ties. Similarity
-    is that of five-word shingles, weighted by how often they occur, and at least 0.8. Texts and items that
-    are null or have fewer than five words match nothing. Rows that repeat an id count as one text each, and
-    the best find of an id stays; rows without an id are left out.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    items = with_shingles(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), "item_id")
+def _find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc, item, start_word, similarity``, with the row keys of the documents and items."""
+    docs = docs.select(row_key("doc_id").alias("doc"), "text")
+    items = with_shingles(benchmark.select(row_key("item_id").alias("item"), "text").dropDuplicates(["item"]), "item")
     items = items.withColumn("size", F.size("shingles")).checkpoint().where("size > 0")
-    parts = items.select("item_id", "size", F.posexplode("shingles").alias("at", "shingle")).checkpoint()
-    postings = parts.groupBy("shingle").agg(F.collect_list(F.struct("item_id", "size", "at")).alias("uses"))
+    parts = items.select("item", "size", F.posexplode("shingles").alias("at", "shingle")).checkpoint()
+    postings = parts.groupBy("shingle").agg(F.collect_list(F.struct("item", "size", "at")).alias("uses"))
     postings = postings.checkpoint()
     if parts.count() <= BROADCAST_ROWS:
         postings = F.broadcast(postings)
 
-    texts = with_shingles(docs, "doc_id")
-    shared = texts.select("doc_id", F.size("shingles").alias("total"), F.posexplode_outer("shingles").alias("pos", "shingle"))
-    shared = shared.join(postings, "shingle").select("doc_id", "total", "pos", F.explode("uses").alias("use"))
+    texts = with_shingles(docs, "doc")
+    shared = texts.select("doc", F.size("shingles").alias("total"), F.posexplode_outer("shingles").alias("pos", "shingle"))
+    shared = shared.join(postings, "shingle").select("doc", "total", "pos", F.explode("uses").alias("use"))
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("use.at"), F.col("total") - F.col("use.size")))
-    windows = shared.select("doc_id", "use.item_id", "use.size", start.alias("start")).distinct().checkpoint()
+    windows = shared.select("doc", "use.item", "use.size", start.alias("start")).distinct().checkpoint()
 
-    found = windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("places")).checkpoint()
-    once = docs.join(found, "doc_id").dropDuplicates(["doc_id", "text"])
-    again = with_shingles(once, "doc_id", "places")
-    again = again.select("doc_id", "shingles", F.explode_outer("places").alias("p"))
+    found = windows.groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("places")).checkpoint()
+    once = docs.join(found, "doc").dropDuplicates(["doc"])
+    again = with_shingles(once, "doc", "places")
+    again = again.select("doc", "shingles", F.explode_outer("places").alias("p"))
     cut = F.slice("shingles", F.col("p.start") + 1, F.greatest(F.col("p.size"), F.lit(1)))
-    again = again.select("doc_id", "p.start", "p.size", F.xxhash64("shingles").alias("copy"), F.explode_outer(cut).alias("shingle"))
+    again = again.select("doc", "p.start", "p.size", F.explode_outer(cut).alias("shingle"))
     again = again.checkpoint().where("shingle is not null")
-    place = ["doc_id", "copy", "start", "size"]
+    place = ["doc", "start", "size"]
     prints = _fingerprint(again, *place)
 
-    item_prints = _fingerprint(parts, "item_id").select("item_id", F.col("fingerprint").alias("item_print"))
+    item_prints = _fingerprint(parts, "item").select("item", F.col("fingerprint").alias("item_print"))
     blocks = [F.struct(F.lit(i).alias("block"), _block("fingerprint", *b).alias("value")) for i, b in enumerate(BLOCKS)]
-    keys = prints.join(windows, ["doc_id", "start", "size"])
-    keys = keys.select(*place, "n", "item_id", "fingerprint", F.explode(F.array(*blocks)).alias("k"))
-    keys = keys.select(*place, "n", "item_id", "fingerprint", "k.block", "k.value")
-    near = keys.join(_index(item_prints), ["item_id", "block", "value"])
+    keys = prints.join(windows, place)
+    keys = keys.select(*place, "n", "item", "fingerprint", F.explode(F.array(*blocks)).alias("k"))
+    keys = keys.select(*place, "n", "item", "fingerprint", "k.block", "k.value")
+    near = keys.join(_index(item_prints), ["item", "block", "value"])
     near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    near = near.select(*place, "n", "item_id").distinct()
+    near = near.select(*place, "n", "item").distinct()
 
-    weights = parts.groupBy("item_id", "size", "shingle").agg(F.count("*").alias("in_item"))
+    weights = parts.groupBy("item", "size", "shingle").agg(F.count("*").alias("in_item"))
     own = again.groupBy(*place, "shingle").agg(F.count("*").alias("in_window"))
-    common = near.join(own, place).join(weights.drop("size"), ["item_id", "shingle"])
-    common = common.groupBy(*place, "n", "item_id").agg(F.sum(F.least("in_item", "in_window")).alias("common"))
+    common = near.join(own, place).join(weights.drop("size"), ["item", "shingle"])
+    common = common.groupBy(*place, "n", "item").agg(F.sum(F.least("in_item", "in_window")).alias("common"))
     similarity = F.col("common") / (F.col("n") + F.col("size") - F.col("common"))
     common = common.withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
     best = F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start_word")
-    return common.groupBy("doc_id", "item_id").agg(best, F.max("similarity").alias("similarity"))
+    return common.groupBy("doc", "item").agg(best, F.max("similarity").alias("similarity"))
+
+
+def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, item_id, start_word, similarity`` for each document and the items found in it.
+
+    ``start_word`` is where the most similar window begins, counted from 0; the first one on ties. Similarity
+    is that of five-word shingles, weighted by how often they occur, and at least 0.8. Texts and items that
+    are null or have fewer than five words match nothing. Every text counts, also of ids that are missing or
+    repeated; the best find of each pair of ids stays, and each text or item without an id has its own row.
+    """
+    found = _find(docs, benchmark)
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    found = found.withColumns({"doc_id": id_of("doc", "long"), "item_id": id_of("item", kind)})
+    own = [F.when(F.col(f"{side}_id").isNull(), F.col(side)).alias(f"own_{side}") for side in ("doc", "item")]
+    best = F.max_by("start_word", F.struct("similarity", -F.col("start_word"))).alias("start_word")
+    found = found.groupBy("doc_id", "item_id", *own).agg(best, F.max("similarity").alias("similarity"))
+    return found.select("doc_id", "item_id", "start_word", "similarity")
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in whose text no benchmark item stands."""
+    leaks = _find(docs, benchmark).select(F.col("doc").alias("row_key")).distinct().checkpoint()
+    return docs.withColumn("row_key", row_key("doc_id")).join(leaks, "row_key", "left_anti").select(docs.columns)
