@@ -70,3 +70,16 @@ def test_evidence_beside_the_text_decides_for_empty_pages(spark):
     assert len(found) == 43 and found[100] == "fr" and found[102] in ("en", "fr") and found[1] == "fr"
     assert languages.identify(pages.limit(0), model).count() == 0
     assert languages.identify(pages, languages.train(docs.limit(0))).where("language is null").count() == len(rows)
+
+
+def test_words_without_blanks_are_all_scored():
+    """Made-up texts with a mild insult."""
+    clause = "you are really such a blockhead and everybody here knows it"
+    for mark in "._/ 　":
+        assert b"blockhead" in toxicity.words_of(clause.replace(" ", mark))
+    assert b"block*head" in toxicity.words_of(clause.replace(" ", "/").replace("kh", "k*h"))
+    spelled = toxicity.words_of(" ".join(clause.replace(" ", "") * 2))
+    assert any(b"blockhead" in w for w in spelled)
+    chinese = "今天天气很好我们一起去公园散步吧".encode()
+    found = toxicity.words_of(chinese.decode())
+    assert all(any(chinese[i : i + 12] in w for w in found) for i in range(len(chinese) - 11))

@@ -7,6 +7,7 @@ linear machine is trained. As the kernel is a sum over triples, the trained mach
 for each triple, and a text is scored by table lookups. A text is as toxic as its worst words.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ from tickvault.llm.training import MOST_ROWS, labelled_texts
 SPREADS = [(1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1)]
 DECAY, LETTERS, GAP, LONGEST = 0.7, 32, b"\0" * 4, 40
 LANDMARKS, MOST_WORDS = 300, 12_000
+#: What is longer than ``LONGEST`` without marks is scored in pieces; half a piece of it stands whole in one.
+PIECE = 24
+#: Marks between words; those that often mask a letter are not among them.
+MARKS = re.compile("[\x00-&(),-/:-@\\[-`{-}\x7f-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]+")
 #: Letters are 1 to 26, other bytes of letters beyond ASCII 27 to 30, all else 31; 0 stands between words.
 CODES = np.array(
     [0] + [b - 96 if 97 <= b <= 122 else 27 + b % 4 if b > 127 else 31 for b in range(1, 256)], np.int32
@@ -72,24 +77,44 @@ def _profile(word: bytes) -> np.ndarray:
     return weights / _norms(_lengths(starts, len(codes)))[0]
 
 
+def _parts(word: bytes) -> list[bytes]:
+    """A word, or what stands between the marks of a long one."""
+    if len(word) <= LONGEST:
+        return [word]
+    return [p.encode("utf-8", "surrogatepass") for p in MARKS.split(word.decode("utf-8", "surrogatepass"))]
+
+
+def _pieces(word: bytes) -> set[bytes]:
+    """Overlapping pieces that cover a long word."""
+    return {word[i : i + PIECE] for i in [*range(0, len(word) - PIECE, PIECE // 2), len(word) - PIECE]}
+
+
 def words_of(text: str) -> set[bytes]:
     """A text's distinct words in lower case, without marks at their ends and also without those inside.
 
-    Single letters in a row are joined to a word as well.
+    Single letters in a row are joined to a word as well. Long words are parted at their marks, and what is
+    still long, as in scripts without blanks, gives overlapping pieces.
     """
+    if not text.isascii():
+        text = " ".join(text.split())  # also at blanks beyond ASCII
     raw = text.encode("utf-8", "surrogatepass").lower().split()
-    found, spelled = set(raw), b""
-    if sum(map((1).__eq__, map(len, raw))) > 3:
+    sizes = list(map(len, raw))
+    if max(sizes, default=0) > LONGEST:
+        raw = [part for word in raw for part in _parts(word)]
+        sizes = list(map(len, raw))
+    found, spelled = set(raw), []
+    if sizes.count(1) > 3:
         for word in [*raw, b"--"]:
             if len(word) == 1 and word.isalnum():
-                spelled += word
-            else:
-                if 3 < len(spelled) <= LONGEST:
-                    found.add(spelled)
-                spelled = b""
+                spelled.append(word)
+            elif spelled:
+                if len(spelled) > 3:
+                    found.add(b"".join(spelled))
+                spelled = []
     found = {w.strip(b".,;:!?\"'()[]*#$%&|-_") for w in found}
     found |= {w.translate(None, b"-_.*'~+") for w in found}
-    return {w for w in found if 3 <= len(w) <= LONGEST}
+    long = [w for w in found if len(w) > LONGEST]
+    return {w for w in found if 3 <= len(w) <= LONGEST}.union(*map(_pieces, long))
 
 
 @dataclass
