@@ -30,3 +30,20 @@ def test_odd_rows(spark):
     left = {r.doc_id: r.text for r in found}
     assert left[1] == left[2] == "" and left[5] == "one two" and left[4] == ODD[3][1][:73]
     assert lines.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_short_sentences_are_cut_with_the_passage_they_stand_in(spark):
+    passage = "The boat came in. Nobody saw it. A bell rang twice. Then all was still again. We went home."
+    rows = [(1, f"{passage} A first end."), (2, f"One word is new here. {passage} Another end."), (3, "Nobody saw it. We went home.")]
+    rows += [(4, "\n".join(f"{s}." for s in passage.split(". ")).replace("..", "."))]
+    found = {r.doc_id: r.text for r in lines.remove_repeats(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "One word is new here. Another end.", 3: rows[2][1], 4: ""}
+
+
+def test_a_repeated_address_is_no_passage():
+    address = "See www.a.b.c.d.e.f.g.h/i.j.k.html now."
+    assert lines.kept_spans(address, set()) == [(0, len(address))] and not list(lines.units(address))
+
+
+def test_a_text_keeps_the_first_of_its_own_short_repeats():
+    assert lines.kept_spans("Ha ha ha. " * 9, set()) == [(0, 30)]

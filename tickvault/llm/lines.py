@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents.
 
-Texts are split into units: lines, and the sentences of lines that hold several. Units are compared by a
-digest of their words in lower case. The document with the smallest id keeps a repeated unit, at its first
-place there; it is cut from all other places.
+Texts are split into units: lines, the sentences of lines that hold several, and short sentences together
+with as many neighbours as it takes to tell a passage from a chance repeat. Units are compared by a digest of
+their words in lower case. The document with the smallest id keeps a repeated unit, at its first place there;
+it is cut from all other places.
 """
 
 import re
@@ -26,54 +27,57 @@ def _digest(unit: str, least: int) -> bytes | None:
     return xxhash.xxh3_128_digest(b" ".join(words)) if len(words) >= least else None
 
 
-def units(text: str) -> Iterator[tuple[int, int, bytes | None, bool]]:
-    """``(start, end, digest, is_line)`` of each line, followed by those of its sentences."""
+def _runs(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """For each last sentence, the shortest run up to it of ``SENTENCE_WORDS`` words, if that takes several."""
+    first = total = 0
+    for last, size in enumerate(sizes):
+        total += size
+        while total - sizes[first] >= SENTENCE_WORDS:
+            total -= sizes[first]
+            first += 1
+        if first < last and total >= SENTENCE_WORDS:
+            yield first, last
+
+
+def units(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """``(start, end, digest)`` of each line, each sentence, and each run of sentences around a short one.
+
+    Runs go on across lines. They begin and end between words, and each short sentence begins one and ends one,
+    so wherever a passage of short sentences stands, the runs inside it are the same and cover it.
+    """
+    starts, ends, sizes = [], [], []
     for line in LINE.finditer(text):
-        yield line.start(), line.end(), _digest(line[0], LINE_WORDS), True
+        if digest := _digest(line[0], LINE_WORDS):
+            yield line.start(), line.end(), digest
         sentences = list(SENTENCE.finditer(text, line.start(), line.end()))
-        if len(sentences) > 1:
-            for s in sentences:
-                yield s.start(), s.end(), _digest(s[0], SENTENCE_WORDS), False
+        for s in sentences:
+            if len(sentences) > 1 and (digest := _digest(s[0], SENTENCE_WORDS)):
+                yield s.start(), s.end(), digest
+            size, inside = len(s[0].split()), bool(starts) and not text[s.start() - 1].isspace()
+            if starts and (inside or not size):
+                ends[-1] = s.end()
+                sizes[-1] += size - inside
+            else:
+                starts.append(s.start())
+                ends.append(s.end())
+                sizes.append(size)
+    n = len(sizes) - 1
+    for first, last in {*_runs(sizes), *((n - b, n - a) for a, b in _runs(sizes[::-1]))}:
+        if digest := _digest(text[starts[first] : ends[last]], SENTENCE_WORDS):
+            yield starts[first], ends[last], digest
 
 
 def kept_spans(text: str, repeated: set[bytes]) -> list[tuple[int, int]]:
-    """What stays of a text: all but ``repeated`` units and second places of its own units."""
-    seen: set[bytes] = set()
+    """What stays of a text: all but ``repeated`` units and later places of its own units."""
+    first_end: dict[bytes, int] = {}
     kept: list[tuple[int, int]] = []
-    line_end, sentence_end = 0, -1
-
-    def keep(start: int, end: int) -> None:
-        if kept and kept[-1][1] == start:
-            kept[-1] = (kept[-1][0], end)
-        elif start < end:
-            kept.append((start, end))
-
-    parts: list[tuple[int, int, bytes | None]] = []
-    whole: tuple[int, int] | None = None
-
-    def finish() -> None:
-        """Decides on the last line: by its sentences if it has several."""
-        if whole is None:
-            return
-        for start, end, digest in parts or [(*whole, None)]:
-            if digest is None or (digest not in repeated and digest not in seen):
-                keep(start, end)
-            if digest is not None:
-                seen.add(digest)
-
-    for start, end, digest, is_line in units(text):
-        if not is_line:
-            if whole is not None:
-                parts.append((start, end, digest))
-            continue
-        finish()
-        parts = []
-        gone = digest is not None and (digest in repeated or digest in seen)
-        whole = None if gone else (start, end)
-        if digest is not None:
-            seen.add(digest)
-    finish()
-    return kept
+    at = 0
+    for start, end, digest in sorted(units(text)):
+        if digest in repeated or first_end.setdefault(digest, end) <= start:
+            if at < start:
+                kept.append((at, start))
+            at = max(at, end)
+    return [*kept, (at, len(text))] if at < len(text) else kept
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -81,15 +85,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``kept`` lists ``start, end`` in the original text, which joined give ``text``. Ties go to the smallest
     ``doc_id``; rows that repeat an id count as one document and both keep its units. Rows without an id keep
-    all but their own repeats, as do units of fewer than five words (sentences: eight). Null texts give
-    empty ones.
+    all but their own repeats. Lines of fewer than five words and sentences of fewer than eight are cut only
+    with repeated neighbours. Null texts give empty ones.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
 
     def digests(batch: pa.RecordBatch) -> dict:
         ids, found = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch), strict=True):
-            own = {digest for _, _, digest, _ in units(text) if digest}
+            own = {digest for _, _, digest in units(text)}
             found += own
             ids += [doc_id] * len(own)
         return {"digest": found, "doc_id": ids}
