@@ -72,6 +72,13 @@ def test_evidence_beside_the_text_decides_for_empty_pages(spark):
     assert languages.identify(pages, languages.train(docs.limit(0))).where("language is null").count() == len(rows)
 
 
+def test_a_rare_language_stays_in_the_model(spark):
+    rows = [(i, f"the old man and the sea {i}", "en") for i in range(2000)] + [(5000, "le vieil homme et la mer", "fr")]
+    rows += [(None, "der alte mann und das meer", "de")]
+    model = languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)
+    assert model.languages == ["de", "en", "fr"]
+
+
 def test_words_without_blanks_are_all_scored():
     """Made-up texts with a mild insult."""
     clause = "you are really such a blockhead and everybody here knows it"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.batches import map_texts, texts_of
 
-TABLE, MOST_ROWS, TEMPER, LONGEST = 1 << 16, 8_000, 0.2, 400.0
+TABLE, MOST_TEXTS, TEMPER, LONGEST = 1 << 16, 8_000, 0.2, 400.0
 SMOOTHING = 5.0
 HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 DECLARED = r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})"
@@ -48,11 +48,16 @@ class TextModel:
         return (total - total.max(initial=0)) * TEMPER * min(1.0, LONGEST / max(1, len(at)))
 
 
-def train(docs: DataFrame, most: int = MOST_ROWS) -> TextModel:
-    """Learns from about ``most`` texts with a known ``lang``, chosen evenly by a hash of their ids."""
-    known = docs.where("lang is not null and text is not null and doc_id is not null")
-    share = min(1.0, most / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+def train(docs: DataFrame, most: int = MOST_TEXTS) -> TextModel:
+    """Learns every ``lang`` in ``docs``, each from about ``most`` of its texts or from all if it has fewer.
+
+    They are chosen evenly by a hash of id and text, so no language is lost however rare it is.
+    """
+    known = docs.where("lang is not null and text is not null")
+    share = F.least(F.lit(1.0), most / F.count("*"))
+    limits = known.groupBy("lang").agg(F.ceil(share * (1 << 40)).alias("limit")).checkpoint()
+    chosen = known.join(F.broadcast(limits), "lang")
+    chosen = chosen.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.col("limit"))
 
     def work(batch: pa.RecordBatch) -> dict:
         counts: dict[str, np.ndarray] = {}
