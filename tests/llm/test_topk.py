@@ -50,3 +50,10 @@ def test_bounds_drop_no_match_even_for_large_numbers():
         rows = [(int(i), [int(x) for x in block[:, i]]) for i in ids]
         want = {(q, i, s) for q, _, i, s in plain(rows, rows[:20])}
         assert set(found) == want
+
+
+def test_vectors_of_one_id_take_one_place():
+    values = np.array([[9.0, 8, 7, 6, 5, 4, 3, 2]])
+    ids = np.array([1, 1, 1, 1, 1, 2, 3, 4])
+    found = topk.best_in_block(np.ones((1, 1)), np.array([0]), values, ids, 3)
+    assert found == [(0, 1, 9), (0, 2, 4), (0, 3, 3)]

@@ -40,8 +40,16 @@ def _packed(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
     return vectors.repartition(max(1, blocks)).mapInArrow(run, schema).checkpoint()
 
 
+def _first_places(ids: np.ndarray) -> np.ndarray:
+    """Where each distinct id stands first, in order."""
+    return np.sort(np.unique(ids, return_index=True)[1])
+
+
 def best_in_block(queries: np.ndarray, q_ids: np.ndarray, block: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """``(query id, id, score)`` of each query's k best vectors in a block, all with one row a dimension."""
+    """``(query id, id, score)`` of each query's k best ids in a block, all with one row a dimension.
+
+    An id with several vectors counts by its best one and takes one place.
+    """
     dims = min(len(queries), len(block))
     queries, block = queries[:dims], block[:dims]
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(block).max(initial=0)) * max(1, dims)
@@ -55,7 +63,8 @@ def best_in_block(queries: np.ndarray, q_ids: np.ndarray, block: np.ndarray, ids
         return [np.sqrt((m[s:] ** 2).sum(axis=0)) * (1 + 1e-9) for s in steps] + [np.zeros(m.shape[1])]
 
     left, q_left = lengths(block), lengths(queries)
-    longest = np.argsort(-left[0], kind="stable")[: max(64, 4 * k)]
+    longest = np.argsort(-left[0], kind="stable")
+    longest = longest[_first_places(ids[longest])[: max(64, 4 * k)]]
     sample = queries.T @ block[:, longest]
     found = []
     for q, q_id in enumerate(q_ids):
@@ -69,7 +78,8 @@ def best_in_block(queries: np.ndarray, q_ids: np.ndarray, block: np.ndarray, ids
             reach = sums + left[i + 1][alive] * q_left[i + 1][q]
             near = reach >= least
             alive, sums = alive[near], sums[near]
-        order = np.lexsort((ids[alive], -sums))[:k]
+        order = np.lexsort((ids[alive], -sums))
+        order = order[_first_places(ids[alive[order]])[:k]]
         found += [(int(q_id), int(ids[alive[o]]), int(sums[o])) for o in order]
     return found
 
