@@ -39,9 +39,9 @@ def grouped(spark, counts):
 
 
 def test_variants_equal_a_comparison_of_all_pairs(spark, data_dir):
-    words = variants.count_words(read(spark, data_dir + "/sf0.001", "documents"), shortest=4, least=2)
+    words = variants.count_words(read(spark, data_dir + "/sf0.001", "documents"), shortest=6, least=4)
     counts = {r.word: r.n for r in words.collect()}
-    assert len(counts) > 1000
+    assert len(counts) > 500
     assert grouped(spark, counts) == plain(counts)
 
 

@@ -12,6 +12,7 @@ from tickvault.llm import (
     lines,
     packing,
     personal,
+    phrases,
     quality,
     simhash,
     topk,
@@ -112,3 +113,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def packed_windows(spark: SparkSession, root: str) -> DataFrame:
     """All documents as tokens, packed into training windows of 2048."""
     return packing.pack(_table(spark, root, "documents"), packing.tokenizer_path())
+
+
+def phrases_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.collocations(_table(spark, root, "documents"), most=2000)

@@ -82,7 +82,8 @@ class Runs:
         texts = self.texts[starts]
         begins = self.ends[texts] - self.lengths[texts]
         before = starts - begins - (self.broken[starts] - self.broken[begins])
-        words = [b" ".join([self.words[c] for c in run]).decode() for run in self.codes[starts[:, None] + np.arange(size)].tolist()]
+        codes = self.codes[starts[:, None] + np.arange(size)].tolist()
+        words = [b" ".join([self.words[c] for c in run]).decode() for run in codes]
         columns = [pa.array(self.langs).take(pa.array(texts)), pa.array(words, pa.string())]
         columns += [pa.array(np.full(len(starts), size, dtype=np.int32)), pa.array(n)]
         columns += [self.ids.take(pa.array(texts)), pa.array(before)]
@@ -111,8 +112,8 @@ def _frequent_bits(docs: DataFrame, longest: int, least: int) -> np.ndarray:
     counts = _map_runs(docs, count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
     place = F.col("fingerprint").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     frequent = counts.where(F.col("n") >= least).select(place.alias("place"))
-    cells = frequent.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))"))
-    found = cells.toArrow()
+    bits = F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))")
+    found = frequent.groupBy(F.shiftright("place", 6).alias("cell")).agg(bits).toArrow()
     bitmap = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
     bitmap[found.column(0).to_numpy()] = found.column(1).to_numpy()
     return bitmap.view(np.uint64)
@@ -122,9 +123,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
     """``lang, phrase, size, n, first`` of all phrases up to ``longest`` words that occur ``least`` times in a language.
 
     Words are lower-cased (A-Z only) and joined by spaces; phrases do not go across marks or line ends. ``first``
-    is an occurrence: the smallest ``doc_id`` that has the phrase (null if a row without one has it), and the number of words before it there. The row
-    of ``size`` 0 has the number of all words of a language. A null text is empty, a null language is ``und``, and
-    repeated rows count each time.
+    is an occurrence: the smallest ``doc_id`` that has the phrase (null if a row without one has it), and the number
+    of words before it there. The row of ``size`` 0 has the number of all words of the language. A null text is
+    empty, a null language is ``und``, and repeated rows count each time.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_bits(docs, longest, least))
 
@@ -150,7 +151,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
             yield runs.rows(starts, size, n)
 
     counts = _map_runs(docs, count, SCHEMA)
-    found = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
+    first = F.min(F.struct("doc_id", "word")).alias("first")
+    found = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), first)
     return found.where((F.col("n") >= least) | (F.col("size") == 0))
 
 
@@ -191,8 +193,9 @@ def collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least: int
     scored = scored.join(_inner(found), ["lang", "phrase"], "left").where(~held).select("*", "cut.*")
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     part_of = F.pmod(F.xxhash64("phrase"), F.lit(64)).alias("part")  # the best of each part come first, then of all
-    few = scored.select("*", part_of).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*best)))
-    few = few.where(F.col("rank") <= most)
-    ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long"))
-    totals = found.where("size = 0").select("lang", "n")
-    return ranked.where(F.col("rank") <= most).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "first")
+    few = scored.select("*", part_of)
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*best))
+        few = few.withColumn("rank", rank.cast("long")).where(F.col("rank") <= most)
+    columns = ["lang", "rank", "phrase", "a", "l", "r", "n", "score", "first"]
+    return few.join(found.where("size = 0").select("lang", "n"), "lang").select(*columns)
