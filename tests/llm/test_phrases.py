@@ -74,7 +74,7 @@ def test_odd_rows(spark):
     assert found(phrases.collocations(docs, least=2, longest=4)) == plain(ROWS, 2000, 2, 4)
     assert phrases.collocations(docs.limit(0)).count() == 0
     first = phrases.frequent_phrases(docs, least=2).where("lang = 'en' and phrase = 'york new'").first()
-    assert (first.n, first["first"].doc_id, first["first"].word) == (4, 1, 3)
+    assert (first.n, first.first_id) == (4, 1)
 
 
 def test_phrases_of_one_fingerprint_are_told_apart(spark, monkeypatch):

@@ -1,9 +1,9 @@
 """Phrases that occur together more often than their parts suggest, for each language.
 
 Every run of words gets a Rabin-Karp fingerprint from prefix sums of a polynomial over the words' hashes. A first
-pass counts the fingerprints of shorter runs; what is frequent there goes into a bitmap of fixed size. A second
-pass writes out only runs whose shorter parts are all in the bitmap, with their words and the place of an
-occurrence, and counts them by their words, so that equal fingerprints of different phrases do no harm.
+pass counts the fingerprints; the frequent ones go into a bitmap of fixed size. A second pass takes the runs in the
+bitmap, with the place of one occurrence each, compares the others with it word by word, and writes out the words.
+These are counted as text, so that equal fingerprints of different phrases do no harm.
 """
 
 import re
@@ -21,9 +21,9 @@ from tickvault.llm.batches import text_slices
 TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 BREAKS = frozenset(b".,;:!?\n\v\f\r")
 BASE = 0x9E3779B97F4A7C15
-FILTER_BITS = 25
+FILTER_BITS = 28
 NO_LANGUAGE = "und"
-SCHEMA = "lang string, phrase string, size int, n long, doc_id long, word long"
+SCHEMA = "lang string, phrase string, size int, n long, doc_id long"
 
 
 class Runs:
@@ -40,8 +40,6 @@ class Runs:
         self.words = coded.dictionary.to_pylist()
         self.codes = coded.indices.to_numpy()
         self.texts = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-        self.ends = np.array(ends, dtype=np.int64)
-        self.lengths = np.diff(self.ends, prepend=0)
         self.ids = batch.column("doc_id")
         breaks = np.array([len(w) == 1 and w[0] in BREAKS for w in self.words])[self.codes]
         self.broken = np.concatenate(([0], np.cumsum(breaks)))
@@ -80,14 +78,12 @@ class Runs:
     def rows(self, starts: np.ndarray, size: int, n: np.ndarray) -> pa.RecordBatch:
         """The runs as rows of ``SCHEMA``."""
         texts = self.texts[starts]
-        begins = self.ends[texts] - self.lengths[texts]
-        before = starts - begins - (self.broken[starts] - self.broken[begins])
         codes = self.codes[starts[:, None] + np.arange(size)].tolist()
         words = [b" ".join([self.words[c] for c in run]).decode() for run in codes]
         columns = [pa.array(self.langs).take(pa.array(texts)), pa.array(words, pa.string())]
         columns += [pa.array(np.full(len(starts), size, dtype=np.int32)), pa.array(n)]
-        columns += [self.ids.take(pa.array(texts)), pa.array(before)]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n", "doc_id", "word"])
+        columns.append(self.ids.take(pa.array(texts)))
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n", "doc_id"])
 
 
 def _map_runs(docs: DataFrame, work: Callable[[Runs], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -99,13 +95,13 @@ def _map_runs(docs: DataFrame, work: Callable[[Runs], Iterator[pa.RecordBatch]],
 
 
 def _frequent_bits(docs: DataFrame, longest: int, least: int) -> np.ndarray:
-    """A bitmap of the fingerprints of runs under ``longest`` words that occur ``least`` times.
+    """A bitmap of the fingerprints of runs up to ``longest`` words that occur ``least`` times.
 
     Its size is fixed. As it fills up, the second pass writes out more runs than it must, but it never loses one.
     """
 
     def count(runs: Runs) -> Iterator[pa.RecordBatch]:
-        found = [runs.fingerprints(runs.whole(size), size) for size in range(1, longest)]
+        found = [runs.fingerprints(runs.whole(size), size) for size in range(1, longest + 1)]
         keys, n = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["fingerprint", "n"])
 
@@ -120,12 +116,11 @@ def _frequent_bits(docs: DataFrame, longest: int, least: int) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
-    """``lang, phrase, size, n, first`` of all phrases up to ``longest`` words that occur ``least`` times in a language.
+    """``lang, phrase, size, n, first_id`` of all phrases up to ``longest`` words that occur ``least`` times in a language.
 
-    Words are lower-cased (A-Z only) and joined by spaces; phrases do not go across marks or line ends. ``first``
-    is an occurrence: the smallest ``doc_id`` that has the phrase (null if a row without one has it), and the number
-    of words before it there. The row of ``size`` 0 has the number of all words of the language. A null text is
-    empty, a null language is ``und``, and repeated rows count each time.
+    Words are lower-cased (A-Z only) and joined by spaces; phrases do not go across marks or line ends. ``first_id``
+    is the smallest ``doc_id`` that has the phrase. The row of ``size`` 0 has the number of all words of the
+    language. A null text is empty, a null language is ``und``, and repeated rows count each time.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_bits(docs, longest, least))
 
@@ -137,22 +132,15 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
         words = runs.whole(1)
         _, first, n = np.unique(runs.lang_hash[words], return_index=True, return_counts=True)
         yield runs.rows(words[first], 0, n)
-        usable = np.ones(len(runs.codes) + 1, dtype=bool)
         for size in range(1, longest + 1):
             starts = runs.whole(size)
-            starts = starts[usable[starts] & usable[starts + (size > 1)]]
             prints = runs.fingerprints(starts, size)
-            if size < longest:
-                known = is_frequent(prints)
-                starts, prints = starts[known], prints[known]
-                usable = np.zeros(len(runs.codes) + 1, dtype=bool)
-                usable[starts] = True
-            starts, n = runs.distinct(starts, size, prints)
+            known = is_frequent(prints)
+            starts, n = runs.distinct(starts[known], size, prints[known])
             yield runs.rows(starts, size, n)
 
     counts = _map_runs(docs, count, SCHEMA)
-    first = F.min(F.struct("doc_id", "word")).alias("first")
-    found = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), first)
+    found = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.min("doc_id").alias("first_id"))
     return found.where((F.col("n") >= least) | (F.col("size") == 0))
 
 
@@ -174,7 +162,7 @@ def _inner(phrases: DataFrame) -> DataFrame:
 
 
 def collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least: int = 10, share: int = 50) -> DataFrame:
-    """``lang, rank, phrase, a, l, r, n, score, first``: the ``most`` best phrases of each language.
+    """``lang, rank, phrase, a, l, r, n, score, first_id``: the ``most`` best phrases of each language.
 
     A phrase that occurs ``a`` times is cut where its parts, which occur ``l`` and ``r`` times, suggest it most:
     where ``score``, a million times a * a / (l * r) rounded down, is least. A phrase is left out if one that holds
@@ -188,7 +176,7 @@ def collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least: int
     score = F.call_function("div", wide["n"] * wide["n"] * 1_000_000, wide["n_left"] * wide["n_right"])
     cuts = _cuts(found).join(left, ["lang", "left"]).join(right, ["lang", "right"]).withColumn("score", score)
     worst = F.min(F.struct("score", "k", F.col("n_left").alias("l"), F.col("n_right").alias("r"))).alias("cut")
-    scored = cuts.groupBy("lang", "phrase", F.col("n").alias("a"), "first").agg(worst)
+    scored = cuts.groupBy("lang", "phrase", F.col("n").alias("a"), "first_id").agg(worst)
     held = F.coalesce(F.col("around") * 100 >= F.col("a") * share, F.lit(False))
     scored = scored.join(_inner(found), ["lang", "phrase"], "left").where(~held).select("*", "cut.*")
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
@@ -197,5 +185,5 @@ def collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least: int
     for group in (["lang", "part"], ["lang"]):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*best))
         few = few.withColumn("rank", rank.cast("long")).where(F.col("rank") <= most)
-    columns = ["lang", "rank", "phrase", "a", "l", "r", "n", "score", "first"]
+    columns = ["lang", "rank", "phrase", "a", "l", "r", "n", "score", "first_id"]
     return few.join(found.where("size = 0").select("lang", "n"), "lang").select(*columns)

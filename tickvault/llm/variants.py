@@ -103,11 +103,10 @@ def near_words(words: DataFrame) -> DataFrame:
     a, b = _signatures(words, longer=False).alias("a"), _signatures(words, longer=True).alias("b")
     once = (F.length("a.word") < F.length("b.word")) | (F.col("a.word") < F.col("b.word"))
     close = F.levenshtein("a.word", "b.word", 1) == 1
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & once & close).select(
-        F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n")
-    )
-    pairs = pairs.distinct()
-    return pairs.union(pairs.select("near", "near_n", "word", "n"))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & once & close)
+    pairs = pairs.selectExpr("struct(a.word, a.n) one", "struct(b.word, b.n) other").distinct()
+    pair = "named_struct('word', {0}.word, 'n', {0}.n, 'near', {1}.word, 'near_n', {1}.n)"
+    return pairs.selectExpr(f"inline(array({pair.format('one', 'other')}, {pair.format('other', 'one')}))")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
