@@ -6,6 +6,7 @@ folder, ``spark.checkpoint.dir``. It is read from the session and never
 replaced; a job fails with a clear message when it is not set.
 """
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,48 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Creates a small file; returns whether it did, which it does not if the file exists already.
+
+    The text is written under another name first, so no one reads half of it. A rename never replaces a file in a
+    distributed file system; on a local disk it would, so there the file gets a second name instead.
+    """
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    draft = _fs(spark, f"{p.getParent().toString()}/.{uuid.uuid4().hex}")[1]
+    out = fs.create(draft, False)
+    out.write(text.encode())
+    out.close()
+    if fs.getUri().getScheme() == "file":
+        try:
+            os.link(draft.toUri().getPath(), p.toUri().getPath())
+            created = True
+        except FileExistsError:
+            created = False
+    else:
+        created = not fs.exists(p) and bool(fs.rename(draft, p))
+    if fs.exists(draft):
+        fs.delete(draft, False)
+    return created
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """The names of the visible files and folders in a folder, in order; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(name for name in names if name[0] not in "._")
+
+
 def rename(spark: SparkSession, path: str, to: str) -> None:
     """Moves a file or folder to a new place, whose parent folder is made when missing."""
     fs, p = _fs(spark, path)
