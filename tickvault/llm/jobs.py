@@ -14,11 +14,13 @@ from tickvault.llm import (
     personal,
     phrases,
     quality,
+    sharding,
     simhash,
     topk,
     toxicity,
 )
 from tickvault.llm.training import remainder
+from tickvault.session import fresh_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -118,3 +120,17 @@ def packed_windows(spark: SparkSession, root: str) -> DataFrame:
 def phrases_by_language(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words most belong together."""
     return phrases.collocations(_table(spark, root, "documents"), most=2000)
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, stored as files.
+
+    They come from shards by source, which differ in size; what can stays in its shard.
+    """
+    docs = _table(spark, root, "documents")
+    by_source = F.pmod(F.crc32(F.col("source").cast("binary")), F.lit(40)).cast("int")
+    table = sharding.store(docs.withColumn("shard", by_source), fresh_dir(spark, "shards"), 40)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    stored = table.read().select("doc_id", sharding.size_of().alias("size"), F.crc32(text).alias("text_crc32"), "shard")
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharding.slots(stored).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
