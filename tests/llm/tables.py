@@ -2,13 +2,16 @@
 
 import os
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, words int"
+DOCUMENTS = (
+    "doc_id long, text string, lang string, source string, n_chars long, score string, words int, "
+    "id string, label string, limit string, row_key string"
+)
 LONG = "The quick brown fox jumps over a lazy dog near the old river bank today. " * 3000
 
 
 def documents(spark, rows):
     """A table of documents with extra columns whose names the jobs also use."""
-    full = [(i, t, "en", "src0", len(t) if t is not None else None, "x", 1) for i, t in rows]
+    full = [(i, t, "en", "src0", len(t) if t is not None else None, "x", 1, "i", "l", "m", "k") for i, t in rows]
     return spark.createDataFrame(full, DOCUMENTS)
 
 

@@ -90,3 +90,14 @@ def test_words_without_blanks_are_all_scored():
     chinese = "今天天气很好我们一起去公园散步吧".encode()
     found = toxicity.words_of(chinese.decode())
     assert all(any(chinese[i : i + 12] in w for w in found) for i in range(len(chinese) - 11))
+
+
+def test_only_real_tags_are_markup():
+    """Made-up pages: hidden parts, tags that never close, and signs that are no tags."""
+    page = '<p lang="de">a &amp; b<br/>c<script>var x = "<p>";</script > d<!-- no --> e<style>p {}</style></p>'
+    assert languages.visible(page).split() == ["a", "&", "b", "c", "d", "e"]
+    text = "a < b and c > d, 3<4, 5>4"
+    assert languages.visible(text) == text
+    assert languages.visible("x <script> y <b>z").split() == ["x", "y", "z"]
+    many = "a < b and c\n<!-- <script> <b" * 100_000
+    assert languages.visible(many).count("and c") == 100_000

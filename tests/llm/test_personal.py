@@ -59,3 +59,13 @@ def test_odd_rows(spark):
     assert personal.find(docs, model).count() == len(ODD)
     assert sorted(personal.redact(docs, model).collect(), key=str) == sorted(docs.collect(), key=str)
     assert personal.find(docs.limit(0), personal.train(docs.limit(0))).count() == 0
+
+
+def test_long_texts_take_linear_time():
+    """Made-up texts whose numbers, dots or finds would take hours if each were compared with all others."""
+    key = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"
+    assert personal.base_spans("1" * 1_000_000) == []
+    assert len(personal.base_spans("1." * 500_000)) == 125_000
+    log = "10.0.0.1 mail a@b.org key " + key + "\n"
+    base = personal.base_spans(log * 100_000)
+    assert len(base) == 200_000 and len(list(personal.candidates(log * 100_000, base))) == 100_000

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.keys import id_of, row_key
+from tickvault.llm.keys import free_name, id_of, row_key
 
 SHINGLE, SIMILARITY, RADIUS, BLOCK_RADIUS = 5, 0.8, 19, 3
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
@@ -145,5 +145,6 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, in whose text no benchmark item stands."""
-    leaks = _find(docs, benchmark).select(F.col("doc").alias("row_key")).distinct().checkpoint()
-    return docs.withColumn("row_key", row_key("doc_id")).join(leaks, "row_key", "left_anti").select(docs.columns)
+    key = free_name(docs, "row_key")
+    leaks = _find(docs, benchmark).select(F.col("doc").alias(key)).distinct().checkpoint()
+    return docs.withColumn(key, row_key("doc_id")).join(leaks, key, "left_anti").select(docs.columns)

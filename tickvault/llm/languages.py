@@ -20,7 +20,8 @@ from tickvault.llm.batches import map_texts, texts_of
 
 TABLE, MOST_TEXTS, TEMPER, LONGEST = 1 << 16, 8_000, 0.2, 400.0
 SMOOTHING = 5.0
-HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+TAG = re.compile(r"<(?:(script|style)\b[^<>]*>|(!--)|[/!?]?[A-Za-z][^<>]*>)", re.I)
+CLOSING = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I), "!--": re.compile("-->")}
 DECLARED = r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})"
 
 
@@ -30,8 +31,20 @@ def _triples(text: str) -> np.ndarray:
 
 
 def visible(page: str) -> str:
-    """The text of a page without markup, scripts and styles."""
-    return html.unescape(HIDDEN.sub(" ", page)) if "<" in page else page
+    """The text of a page without tags, comments, scripts and styles.
+
+    A ``<`` that begins no tag is text. What is never closed hides nothing, and is looked for only once.
+    """
+    shown, at, unclosed = [], 0, set()
+    while tag := TAG.search(page, at):
+        shown.append(page[at : tag.start()])
+        at, kind = tag.end(), (tag[1] or tag[2] or "").lower()
+        if kind and kind not in unclosed:
+            if closing := CLOSING[kind].search(page, at):
+                at = closing.end()
+            else:
+                unclosed.add(kind)
+    return html.unescape(" ".join([*shown, page[at:]])) if at else page
 
 
 @dataclass
@@ -53,7 +66,7 @@ def train(docs: DataFrame, most: int = MOST_TEXTS) -> TextModel:
 
     They are chosen evenly by a hash of id and text, so no language is lost however rare it is.
     """
-    known = docs.where("lang is not null and text is not null")
+    known = docs.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     share = F.least(F.lit(1.0), most / F.count("*"))
     limits = known.groupBy("lang").agg(F.ceil(share * (1 << 40)).alias("limit")).checkpoint()
     chosen = known.join(F.broadcast(limits), "lang")

@@ -8,10 +8,11 @@ vote patterns of the whole corpus estimates how reliable each one is, and trains
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret", "account")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # a match always begins with a whole number
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SECRET = re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}")
@@ -99,10 +100,12 @@ def _votes(kind: int, text: str, start: int, end: int) -> tuple[int, ...]:
 
 def candidates(text: str, base: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
     """Possible secrets and account numbers that touch no exact find, with their votes."""
+    starts, ends = [start for start, _, _ in base], list(accumulate((end for _, _, end in base), max))
     for kind, pattern in ((4, SECRET), (5, ACCOUNT)):
         for m in pattern.finditer(text):
             start, end = m.span()
-            if all(end <= s or e <= start for s, _, e in base):
+            before = bisect_left(starts, end)  # the exact finds that begin before this one ends
+            if not before or ends[before - 1] <= start:
                 yield (start, kind, end), (kind, *_votes(kind, text, start, end))
 
 

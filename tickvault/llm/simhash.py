@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.batches import map_texts, texts_of
 from tickvault.llm.components import connected
-from tickvault.llm.keys import row_key
+from tickvault.llm.keys import free_name, row_key
 
 GROUP = 200
 ALL_BITS = (1 << 64) - 1
@@ -169,13 +169,14 @@ def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     It is the row with the smallest ``doc_id``; rows without an id come last. Rows are told apart by id and
     text, so another text under the same id, or without one, stays if its own group has no better row.
     """
-    keyed = docs.withColumn("row_key", row_key("doc_id"))
-    prints = fingerprints(keyed, shingle, "row_key").checkpoint()
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, row_key("doc_id"))
+    prints = fingerprints(docs.select("doc_id", "text", row_key("doc_id").alias("row_key")), shingle, "row_key").checkpoint()
     rows = prints.join(_rooted(prints, distance).drop("first_id"), "fingerprint")
     rows = rows.groupBy("row_key", "doc_id", "root").agg(F.count("*").alias("n")).checkpoint()
     best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "n")).alias("best")
     first = rows.groupBy("root").agg(best).select("best.row_key", "best.n").checkpoint()
-    repeated = first.where("n > 1").select("row_key").checkpoint()
-    others = rows.join(first, "row_key", "left_anti").select("row_key").union(repeated).checkpoint()
-    once = keyed.join(others, "row_key", "left_anti").select(docs.columns)
-    return once.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns))
+    repeated = first.where("n > 1").select(F.col("row_key").alias(key)).checkpoint()
+    others = rows.join(first, "row_key", "left_anti").select("row_key").union(repeated).toDF(key).checkpoint()
+    once = keyed.join(others, key, "left_anti").select(docs.columns)
+    return once.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]).select(docs.columns))

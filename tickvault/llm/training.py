@@ -22,4 +22,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = M
     known = known.dropna().groupBy("id").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
     share = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("text", "label")
