@@ -29,8 +29,6 @@ NO_RESPONSE = "no response"
 DEFAULT_FUNCTION = "TIME_SERIES_DAILY"
 DEFAULT_OUTPUTSIZE = "full"
 
-RAW_BAR_SCHEMA = StructType([StructField(c, StringType()) for c in BAR_COLUMNS])
-
 BAR_SCHEMA = StructType(
     [StructField("date", DateType())]
     + [StructField(c, PRICE_TYPE) for c in PRICE_COLUMNS]

@@ -88,6 +88,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         source.close()
 
 
+def plain_path(spark: SparkSession, address: str) -> str:
+    """The path in an address whose special characters are encoded, as Spark reports input files."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address)).toString()
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file that is not blank, or None; compressed files are opened by their suffix."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    source = fs.open(p) if codec is None else codec.createInputStream(fs.open(p))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8"))
+    try:
+        while (line := reader.readLine()) is not None and not line.strip():
+            pass
+        return line
+    finally:
+        reader.close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """The names of the visible files and folders in a folder, in order; none if it does not exist."""
     fs, p = _fs(spark, path)

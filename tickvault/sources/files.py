@@ -8,15 +8,19 @@ prices are ``DECIMAL(18,4)`` and are formatted as plain text before writing.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickvault.schemas import BAR_COLUMNS, RUN_ID_STRFTIME
-from tickvault.session import path_exists, write_marker
+from tickvault.session import first_line, path_exists, plain_path, write_marker
 
+HEADER_THREADS = 16
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -39,11 +43,14 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "enforceSchema": "false",
     "mode": "FAILFAST",
 }
 
 
+class MissingColumns(ValueError):
+    """Raised when a CSV file's header lacks a column that is needed."""
+
+
 def new_run_id(now: dt.datetime | None = None) -> str:
     """A run id: the UTC start of the run as ``yyyyMMdd_HHmmss``."""
     return (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime(RUN_ID_STRFTIME)
@@ -71,42 +78,51 @@ def write_csv(df: DataFrame, path: str, columns: list[str] = BAR_COLUMNS, mode:
     _as_text(df, columns).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def csv_read_options() -> dict:
-    """Reader options that read text exactly as :func:`write_csv` wrote it."""
-    return {k: v for k, v in _READ_OPTIONS.items() if v is not None and k not in ("enforceSchema", "mode")}
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a CSV file; none if it is empty."""
+    line = first_line(spark, path)
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
 
 
-def bind_by_header(rows: DataFrame, file: str, columns: list[str] = BAR_COLUMNS) -> DataFrame:
-    """Names the fields of each file's rows by that file's own header row, which is dropped.
-
-    ``rows`` holds the fields by position under the names ``columns``, and the file's path in ``file``.
-    A file without a header of exactly these names fails the job.
-    """
-    values = F.array(*columns)
-    is_header = F.array_sort(values) == F.array(*map(F.lit, sorted(columns)))
-    heads = rows.where(is_header).select(F.col(file).alias("_of"), values.alias("_names")).distinct()
-    missing = F.raise_error(F.concat(F.lit("no header with the expected columns in "), F.col(file)))
-    names = F.when(F.col("_names").isNull(), missing.cast("array<string>")).otherwise(F.col("_names"))
-    bound = [F.get(values, (F.array_position(names, c) - 1).cast("int")).alias(c) for c in columns]
-    others = [c for c in rows.columns if c not in columns]
-    joined = rows.where(~is_header).join(heads, F.col(file) == F.col("_of"), "left")
-    return joined.select(*bound, *others)
+def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path``, grouped by their headers. Only the first line of each is read; empty ones are left out."""
+    files = [plain_path(spark, file) for file in spark.read.format("text").load(path).inputFiles()]
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        for file, header in zip(files, pool.map(lambda file: _header(spark, file), files), strict=True):
+            if header:
+                groups.setdefault(header, []).append(file)
+    return groups
 
 
 def read_csv_strings(
-    spark: SparkSession, path: str | list[str], columns: list[str] = BAR_COLUMNS, file: str | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    columns: list[str] = BAR_COLUMNS,
+    file: str | None = None,
+    modified: str | None = None,
 ) -> DataFrame:
     """Reads headed CSV files with every column as text, bound by each file's own header.
 
-    Files of different column orders can lie in one folder; the result has ``columns`` in the given order,
-    followed by the path of each row's file if ``file`` names a column for it.
+    Files of different column orders and with further columns can lie in one folder. The result has ``columns``
+    in the given order, then the path and the modification time of each row's file if ``file`` and ``modified``
+    name columns for them. Only the first line of a file is its header, whatever its other rows hold. Fails if a
+    file lacks one of the columns.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    options = {**_READ_OPTIONS, "header": "false"}
-    rows = spark.read.schema(schema).options(**options).csv(path)
-    rows = rows.select(*columns, F.col("_metadata.file_path").alias(file or "_file"))
-    bound = bind_by_header(rows, file or "_file", columns)
-    return bound if file else bound.drop("_file")
+    extra = {file: "file_path", modified: "file_modification_time"}
+    kept = [F.col(f"_metadata.{source}").alias(name) for name, source in extra.items() if name]
+    parts = []
+    for header, files in files_by_header(spark, path).items():
+        if missing := [c for c in columns if c not in header]:
+            raise MissingColumns(f"no header with the columns {', '.join(missing)} in {', '.join(files[:5])}")
+        by_place = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
+        named = [F.col(f"_{header.index(c)}").alias(c) for c in columns]
+        parts.append(spark.read.schema(by_place).options(**_READ_OPTIONS).csv(files).select(*named, *kept))
+    if parts:
+        return reduce(DataFrame.union, parts)
+    times = {file: "string", modified: "timestamp"}
+    fields = [*(f"`{c}` string" for c in columns), *(f"`{name}` {kind}" for name, kind in times.items() if name)]
+    return spark.createDataFrame([], ", ".join(fields))
 
 
 def write_raw_csv(df: DataFrame, path: str) -> bool:
