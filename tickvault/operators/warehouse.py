@@ -7,17 +7,17 @@ Tables are Parquet folders under one root:
 - ``price_table.parquet``: ``id BIGINT, stock_id BIGINT, date DATE,
   open/high/low/close DECIMAL(18,4), volume BIGINT``; one row per stock and
   day. It is stored partitioned by ``year`` so that the conflict check of a
-  load reads only the years the batch touches; readers never see ``year``;
-- ``load_marks.parquet``: the checkpoint history (see ``incremental``);
-- ``restated_prices.parquet``: facts with corrected measures, one folder per
-  correcting run. Stored facts are never rewritten; readers take the latest
-  restatement of each id.
+  load reads only the years the batch touches; readers never see ``year``. It
+  changes in whole commits (see ``sources.commits``): loads add facts,
+  corrections and compaction replace the years they touch;
+- ``load_marks.parquet``: the checkpoint history (see ``incremental``).
 
 A load never updates or deletes: it appends the symbols the dimension lacks,
 then the (stock, day) facts the fact table lacks, then the checkpoint. Each
 step recomputes "what is missing" from the stored tables, so a load that
 stopped anywhere can simply be run again: a rerun appends only what the first
-attempt did not. This assumes a single writer per warehouse.
+attempt did not. A writer claims the warehouse first, so that of two loads
+started together one fails before it changes anything.
 
 Keys are assigned deterministically: new symbols get the greatest stored
 ``stock_id`` plus their rank in code-point order, new facts the greatest stored
@@ -28,25 +28,31 @@ Keys are assigned deterministically: new symbols get the greatest stored
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickvault.operators.ids import number_rows
 from tickvault.operators.incremental import new_marks
 from tickvault.schemas import BAR_COLUMNS, MARK_SCHEMA, MEASURE_COLUMNS, PRICE_SCHEMA, STOCK_SCHEMA
-from tickvault.session import is_directory, path_exists
+from tickvault.session import create_text, is_directory, list_children, path_exists, read_text
+from tickvault.sources.commits import ALL, CommittedTable, Staged
 
 STOCKS = "stock_table"
 PRICES = "price_table"
 MARKS = "load_marks"
 QUARANTINE = "quarantine"
-RESTATED = "restated_prices"
+CLAIMS = "_claims"
+CLAIM_HOURS = 12.0
 
-_STORED_PRICE_SCHEMA = StructType(PRICE_SCHEMA.fields + [StructField("year", IntegerType())])
-_RESTATED_SCHEMA = StructType(PRICE_SCHEMA.fields + [StructField("run_id", StringType())])
+YEAR = StructField("year", IntegerType())
+_STORED_PRICE_SCHEMA = StructType([*PRICE_SCHEMA.fields, YEAR])
 PRICE_COLUMNS_OUT = [f.name for f in PRICE_SCHEMA.fields]
 
 
@@ -74,9 +80,10 @@ def footer_max(spark: SparkSession, path: str, column: str, schema: StructType |
     v1 = meta.conf.get("spark.sql.sources.useV1SourceList")
     meta.conf.set("spark.sql.sources.useV1SourceList", ",".join(f for f in v1.split(",") if f.strip() != "parquet"))
     meta.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+
     def read(session: SparkSession) -> DataFrame:
         reader = session.read if schema is None else session.read.schema(schema)
-        return reader.parquet(path).select(column)
+        return reader.option("recursiveFileLookup", "true").parquet(path).select(column)
 
     try:
         return _scalar(read(meta), F.max(column))
@@ -148,6 +155,14 @@ def assign_price_ids(facts: DataFrame, prices: DataFrame, base: int | None = Non
     return number_rows(facts, ["stock_id", "date"], "id", base=base)
 
 
+class WarehouseBusy(RuntimeError):
+    """Raised when another run is writing to the warehouse. Nothing was changed."""
+
+
+class BrokenRule(ValueError):
+    """Raised when facts would break a declared key. Nothing was changed."""
+
+
 @dataclass
 class LoadResult:
     """What one load appended: the new dimension rows, facts and checkpoint rows."""
@@ -172,6 +187,34 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.facts = CommittedTable(spark, self.path(PRICES), PRICE_SCHEMA, YEAR)
+        self._claimed = False
+
+    @contextmanager
+    def claim(self, hours: float = CLAIM_HOURS) -> Iterator[None]:
+        """Keeps other writers out while the body runs; fails if one is at work.
+
+        A claim is a file that must not exist yet, and ends with a second one. That of a run which died ends by
+        itself after ``hours``. Should that run still be alive, its facts are refused, as the table has changed.
+        """
+        if self._claimed:
+            yield
+            return
+        names = list_children(self.spark, f"{self.root}/{CLAIMS}")
+        last = max((int(name.split(".")[0]) for name in names), default=0)
+        if last and f"{last}.done" not in names:
+            since = float(read_text(self.spark, f"{self.root}/{CLAIMS}/{last}.run"))
+            if time.time() - since < hours * 3600:
+                raise WarehouseBusy(f"another run is writing to {self.root}; nothing was changed")
+        own = f"{self.root}/{CLAIMS}/{last + 1}"
+        if not create_text(self.spark, f"{own}.run", str(time.time())):
+            raise WarehouseBusy(f"another run is writing to {self.root}; nothing was changed")
+        self._claimed = True
+        try:
+            yield
+        finally:
+            self._claimed = False
+            create_text(self.spark, f"{own}.done", "")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
@@ -182,10 +225,6 @@ class Warehouse:
         path = self.path(table)
         if not path_exists(self.spark, path):
             own = self.spark.createDataFrame([], schema)
-        elif table == PRICES and not is_directory(self.spark, path):
-            # a single-file fact table from another loader: no year partitions
-            plain = StructType([f for f in schema.fields if f.name != "year"])
-            own = self.spark.read.schema(plain).parquet(path).withColumn("year", F.year("date"))
         else:
             own = self.spark.read.schema(schema).parquet(path)
         return own if self.base is None else own.unionByName(self.base._read(table, schema))
@@ -193,31 +232,23 @@ class Warehouse:
     def stocks(self) -> DataFrame:
         return self._read(STOCKS, STOCK_SCHEMA)
 
-    def prices(self, with_year: bool = False) -> DataFrame:
-        """The fact table with its corrections.
-
-        ``with_year`` keeps the ``year`` partition column for pruning and gives the measures as first loaded:
-        it serves the lookup of keys, which corrections never change.
-        """
-        stored = self._read(PRICES, _STORED_PRICE_SCHEMA)
-        if with_year:
-            return stored
-        stored = stored.select(*PRICE_COLUMNS_OUT)
-        restated = self._restated()
-        if restated is None:
-            return stored
-        latest = restated.groupBy("id").agg(F.max_by(F.struct(*MEASURE_COLUMNS), "run_id").alias("_new"))
-        measures = [
-            F.when(F.col("_new").isNull(), F.col(m)).otherwise(F.col(f"_new.{m}")).alias(m) for m in MEASURE_COLUMNS
-        ]
-        return stored.join(latest, "id", "left").select("id", "stock_id", "date", *measures)
-
-    def _restated(self) -> DataFrame | None:
-        own = None
-        if path_exists(self.spark, self.path(RESTATED)):
-            own = self.spark.read.schema(_RESTATED_SCHEMA).parquet(self.path(RESTATED))
-        inherited = self.base._restated() if self.base is not None else None
-        return own if inherited is None else inherited if own is None else own.unionByName(inherited)
+    def prices(self, with_year: bool = False, years: list[int] | None = None) -> DataFrame:
+        """The facts, or those of some ``years``. ``with_year`` keeps the partition column."""
+        path = self.path(PRICES)
+        if path_exists(self.spark, path) and not is_directory(self.spark, path):  # written by another loader
+            stored = self.spark.read.schema(PRICE_SCHEMA).parquet(path).withColumn("year", F.year("date"))
+            stored = stored if years is None else stored.where(F.col("year").isin(years))
+        else:
+            stored = self.facts.read(years)
+        if self.base is not None:
+            inherited = self.base.prices(True, years)
+            replaced = self.facts.replaced()
+            if ALL in replaced:
+                inherited = inherited.limit(0)
+            elif replaced:
+                inherited = inherited.where(~F.col("year").isin([int(year) for year in replaced]))
+            stored = stored.unionByName(inherited)
+        return stored if with_year else stored.select(*PRICE_COLUMNS_OUT)
 
     def marks(self) -> DataFrame:
         return self._read(MARKS, MARK_SCHEMA)
@@ -225,11 +256,10 @@ class Warehouse:
     def max_key(self, table: str, column: str) -> int:
         """Greatest stored ``column`` of ``table`` (0 when empty), from Parquet footers."""
         path = self.path(table)
-        schemas = {STOCKS: STOCK_SCHEMA, PRICES: _STORED_PRICE_SCHEMA, MARKS: MARK_SCHEMA}
+        schemas = {STOCKS: STOCK_SCHEMA, PRICES: PRICE_SCHEMA, MARKS: MARK_SCHEMA}
         own = None
         if path_exists(self.spark, path):
-            plain = table == PRICES and not is_directory(self.spark, path)
-            own = footer_max(self.spark, path, column, None if plain else schemas[table])
+            own = footer_max(self.spark, path, column, schemas[table])
         inherited = self.base.max_key(table, column) if self.base is not None else 0
         return max(own or 0, inherited)
 
@@ -240,13 +270,12 @@ class Warehouse:
         A shallow clone has the tables of its base. Returns the names of the tables it created.
         """
         created = []
-        for table, schema in ((STOCKS, STOCK_SCHEMA), (PRICES, _STORED_PRICE_SCHEMA), (MARKS, MARK_SCHEMA)):
+        for table, schema in ((STOCKS, STOCK_SCHEMA), (PRICES, PRICE_SCHEMA), (MARKS, MARK_SCHEMA)):
             if self._stored_at(table) is None:
-                empty = self.spark.createDataFrame([], schema)
-                writer = empty.write.mode("errorifexists")
                 if table == PRICES:
-                    writer = writer.partitionBy("year")
-                writer.parquet(self.path(table))
+                    self.facts.create()
+                else:
+                    self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(table))
                 created.append(table)
         return created
 
@@ -259,9 +288,8 @@ class Warehouse:
     def describe(self) -> DataFrame:
         """``table_name, column_name, data_type, position`` of the dimension and fact tables as stored."""
         rows = []
-        for table in (STOCKS, PRICES):
-            fields = self.spark.read.parquet(self._stored_at(table)).schema.fields
-            for i, f in enumerate([f for f in fields if f.name != "year"], start=1):
+        for table, stored in ((STOCKS, self.stocks()), (PRICES, self.prices())):
+            for i, f in enumerate(stored.schema.fields, start=1):
                 rows.append((table, f.name, f.dataType.simpleString().upper(), i))
         return self.spark.createDataFrame(
             rows, "table_name string, column_name string, data_type string, position int"
@@ -281,14 +309,7 @@ class Warehouse:
         """
         target = Warehouse(self.spark, target_root)
         self.stocks().write.mode("errorifexists").parquet(target.path(STOCKS))
-        (
-            self.prices()
-            .withColumn("year", F.year("date"))
-            .sortWithinPartitions("year", "date", "stock_id")
-            .write.mode("errorifexists")
-            .partitionBy("year")
-            .parquet(target.path(PRICES))
-        )
+        target.append_prices(self.prices())
         self.marks().write.mode("errorifexists").parquet(target.path(MARKS))
         return target
 
@@ -296,24 +317,48 @@ class Warehouse:
     def append_stocks(self, stocks: DataFrame) -> None:
         stocks.select("stock_id", "symbol").write.mode("append").parquet(self.path(STOCKS))
 
+    def _stage_prices(self, facts: DataFrame, after: int | None = None) -> Staged:
+        dated = facts.select(*PRICE_COLUMNS_OUT).withColumn("year", F.year("date"))
+        # few files a year, however many tasks found the facts
+        return self.facts.stage(dated.repartitionByRange("year", "date").sortWithinPartitions("date", "stock_id"), after)
+
     def append_prices(self, facts: DataFrame) -> None:
-        (
-            facts.select(*PRICE_COLUMNS_OUT)
-            .withColumn("year", F.year("date"))
-            .repartitionByRange("year", "date")  # few files a year, however many tasks found the facts
-            .sortWithinPartitions("year", "date", "stock_id")
-            .write.mode("append")
-            .partitionBy("year")
-            .parquet(self.path(PRICES))
-        )
+        """Adds facts as they are, all at once."""
+        self.facts.publish(self._stage_prices(facts))
 
-    def restate_prices(self, facts: DataFrame, run_id: str) -> None:
-        """Keeps ``facts``, stored facts with corrected measures, as the restatement ``run_id``.
+    def restate_prices(self, changed: DataFrame) -> None:
+        """Replaces the stored facts that have the ids of ``changed`` by these, all at once.
 
-        Of several restatements of a fact the one with the greatest run id holds.
+        Only the years that hold such facts are written anew. Whoever reads the table meanwhile sees the old facts.
         """
-        tagged = facts.select(*PRICE_COLUMNS_OUT).withColumn("run_id", F.lit(run_id))
-        tagged.write.partitionBy("run_id").mode("append").parquet(self.path(RESTATED))
+        with self.claim():
+            version = self.facts.version()
+            years = [row.year for row in changed.select(F.year("date").alias("year")).distinct().collect()]
+            if not years:
+                return
+            new = F.struct(*MEASURE_COLUMNS).alias("_new")
+            both = self.prices(years=years).join(changed.select("id", new), "id", "left")
+            found = F.col("_new").isNotNull()
+            measures = [F.when(found, F.col(f"_new.{m}")).otherwise(F.col(m)).alias(m) for m in MEASURE_COLUMNS]
+            staged = self._stage_prices(both.select("id", "stock_id", "date", *measures), version)
+            self.facts.publish(staged, years)
+
+    def compact(self, most_files: int = 1) -> list[int]:
+        """Rewrites the years that have more than ``most_files`` files into few; returns these years.
+
+        No fact changes. The facts of a stock come to lie together, in files that are sorted by stock and day. A
+        stop midway leaves the table as it was, and whoever reads it meanwhile sees each fact once.
+        """
+        with self.claim():
+            version, files = self.facts.version(), Counter()
+            for year, folder in self.facts.current():
+                files[int(year)] += sum(name.endswith(".parquet") for name in list_children(self.spark, folder))
+            years = sorted(year for year, n in files.items() if n > most_files)
+            if years:
+                facts = self.prices(with_year=True, years=years).repartitionByRange("year", "stock_id", "date")
+                staged = self.facts.stage(facts.sortWithinPartitions("year", "stock_id", "date"), version)
+                self.facts.publish(staged, years)
+            return years
 
     def append_marks(self, marks: DataFrame, run_id: str, written_at: dt.datetime | None = None) -> None:
         at = written_at or dt.datetime.now(dt.timezone.utc)
@@ -364,24 +409,36 @@ class Warehouse:
         ends the load right after the dimension write, as a crash there would.
         Without ``add_symbols`` only bars of known symbols load.
         """
+        with self.claim():
+            return self._load(batch, run_id, marks, stop_after_stocks, add_symbols)
+
+    def _load(self, batch: DataFrame, run_id: str | None, marks: str | None, stop_after_stocks: bool, add_symbols: bool) -> LoadResult:
         self.create_tables()
+        version = self.facts.version()
         batch = batch.checkpoint(eager=True)
         absent = new_symbols(batch, self.stocks()).checkpoint()
         new_stocks = self.spark.createDataFrame([], "symbol string, stock_id long")
-        if add_symbols and not absent.isEmpty():
-            new_stocks = number_rows(absent, ["symbol"], "stock_id", base=self.max_key(STOCKS, "stock_id"))
-            self.append_stocks(new_stocks)
+        fresh = add_symbols and not absent.isEmpty()
+        if fresh:
+            new_stocks = number_rows(absent, ["symbol"], "stock_id", base=self.max_key(STOCKS, "stock_id")).checkpoint()
         if stop_after_stocks:
+            self.append_stocks(new_stocks)
             return LoadResult(new_stocks, None, None)
 
-        keyed = batch.join(stock_keys(self.stocks()), "symbol")
+        keyed = batch.join(stock_keys(self.stocks().unionByName(new_stocks)), "symbol")
         facts = number_rows(
             missing_facts(keyed, self.prices(with_year=True), batch), ["stock_id", "date"], "id", base=self.max_key(PRICES, "id")
         )
         further = [c for c in batch.columns if c not in BAR_COLUMNS]
         facts = facts.select("symbol", "stock_id", "id", "date", *MEASURE_COLUMNS, *further).checkpoint()
-        if not facts.isEmpty():
-            self.append_prices(facts)
+        some = not facts.isEmpty()
+        if some and not facts.groupBy("stock_id", "date").count().where("count > 1").isEmpty():
+            raise BrokenRule("the batch has several facts for one stock and day; nothing was changed")
+        staged = self._stage_prices(facts, version) if some else None
+        if fresh:
+            self.append_stocks(new_stocks)
+        if staged:
+            self.facts.publish(staged)
 
         written = None
         if marks is not None and run_id is not None and not batch.isEmpty():

@@ -154,13 +154,14 @@ def first_load(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None)
     return warehouse.load(batch, run_id, marks="all")
 
 
-def apply_corrections(warehouse: Warehouse, bars: DataFrame, run_id: str | None = None) -> DataFrame:
+def apply_corrections(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """Restates the stored facts that later landed ``bars`` correct; returns the facts changed.
 
     No fact is added or removed, and applying the same bars again changes nothing.
     """
-    changed = corrected_prices(bars, warehouse.stocks(), warehouse.prices()).checkpoint()
-    warehouse.restate_prices(changed, run_id or new_run_id())
+    with warehouse.claim():
+        changed = corrected_prices(bars, warehouse.stocks(), warehouse.prices()).checkpoint()
+        warehouse.restate_prices(changed)
     return changed
 
 

@@ -66,7 +66,7 @@ class CommittedTable:
 
         Fails if the table has changed since the version that the rows were worked out from.
         """
-        replaced = replaces if replaces == ALL else [str(value) for value in replaces]
+        replaced = [ALL] if replaces == ALL else [str(value) for value in replaces]
         record = json.dumps({"name": staged.name, "replaces": replaced})
         if not create_text(self.spark, self._record(staged.after), record):
             raise ConcurrentWrite(f"another writer changed {self.path} first; nothing was written")
@@ -79,16 +79,27 @@ class CommittedTable:
         found, hidden = [], set()
         for number in reversed(range(self.version())):
             commit = json.loads(read_text(self.spark, self._record(number)))
-            folder = self._folder(commit["name"])
+            folder = self._folder(commit["name"] or "")
             for child in list_children(self.spark, folder) if commit["name"] else []:
                 name, _, value = child.partition("=")
                 if name == self.key.name and unquote(value) not in hidden:
                     found.append((unquote(value), f"{folder}/{child}"))
-            if commit["replaces"] == ALL:
+            if ALL in commit["replaces"]:
                 break
             hidden |= set(commit["replaces"])
+        else:
+            # Partitions that lie in the folder itself are older than all commits.
+            for child in list_children(self.spark, self.path):
+                name, _, value = child.partition("=")
+                if name == self.key.name and unquote(value) not in hidden:
+                    found.append((unquote(value), f"{self.path}/{child}"))
         return found[::-1]
 
+    def replaced(self) -> set[str]:
+        """The partitions that some commit has replaced; ``ALL`` stands for every one."""
+        records = (json.loads(read_text(self.spark, self._record(i))) for i in range(self.version()))
+        return {value for record in records for value in record["replaces"]}
+
     def read(self, partitions: list | None = None) -> DataFrame:
         """All rows with the key column, or those of some ``partitions`` only."""
         wanted = None if partitions is None else {str(value) for value in partitions}
@@ -97,12 +108,15 @@ class CommittedTable:
     def _record(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
 
-    def _folder(self, name: str | None) -> str:
+    def _folder(self, name: str) -> str:
         return f"{self.path}/commit={name}"
 
     def _files(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, self.key])
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(StructType([*schema.fields, StructField("commit", StringType())]))
-        return reader.option("basePath", self.path).parquet(*folders).select(*schema.names)
+        found = self.spark.createDataFrame([], schema)
+        for committed, more in ((True, [StructField("commit", StringType())]), (False, [])):
+            if own := [folder for folder in folders if folder.startswith(self._folder("")) == committed]:
+                reader = self.spark.read.schema(StructType([*schema.fields, *more])).option("basePath", self.path)
+                part = reader.parquet(*own).select(*schema.names)
+                found = part if len(own) == len(folders) else found.union(part)
+        return found
