@@ -132,6 +132,17 @@ def first_load(spark: SparkSession, root: str) -> DataFrame:
     return load.first_load(wh, read_table(spark, root, "raw_bars")).facts.select(*FACT_COLUMNS)
 
 
+def load_whole_files(spark: SparkSession, root: str) -> DataFrame:
+    """Loads each landed file completely or not at all; returns the facts added, with their file.
+
+    The refused files are written beside the warehouse, as ``refused_files``.
+    """
+    wh = _clone(spark, root, "whole-files")
+    result, refused = load.load_whole_files(wh, read_table(spark, root, "raw_bars"))
+    refused.write.parquet(wh.path("refused_files"))
+    return result.facts.select(*FACT_COLUMNS, "source_file")
+
+
 def load_prices(spark: SparkSession, root: str) -> DataFrame:
     """Appends the first landing of each landed bar of a known stock; returns the facts appended.
 

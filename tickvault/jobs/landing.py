@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.bars import (
     date_text_after,
+    fill_volume,
     measure_value,
     parse_date_text,
     quarantined_bars,
@@ -12,7 +13,7 @@ from tickvault.functions.bars import (
     typed_bars,
 )
 from tickvault.operators import clean as cleaning
-from tickvault.operators import incremental, quality
+from tickvault.operators import history, incremental, quality
 from tickvault.operators.warehouse import Warehouse, stock_keys
 from tickvault.schemas import BAR_COLUMNS, MEASURE_COLUMNS
 from tickvault.session import fresh_dir
@@ -146,6 +147,12 @@ def distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
     return filter_after_cutoff(spark, root).select("symbol").distinct()
 
 
+def bar_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each landed bar, with the time from which and until which it held."""
+    bars = typed_bars(read_table(spark, root, "raw_bars").select(*BAR_COLUMNS, "landed_at"))
+    return history.bar_versions(fill_volume(bars))
+
+
 def late_bars(spark: SparkSession, root: str) -> DataFrame:
     """Typed landed bars that arrived after a newer bar of their symbol."""
     bars = typed_bars(_raw(spark, root).select(*BAR_COLUMNS, "source_file", "landed_at"))
@@ -157,7 +164,8 @@ def approx_distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
 
     The sketch keeps small sets exactly and errs by about 1% on large ones.
     """
-    sketch = F.hll_sketch_agg("symbol", F.lit(14))
+    marked = F.concat(F.lit("."), "symbol")  # the sketch leaves out empty texts
+    sketch = F.hll_sketch_agg(marked, F.lit(14))
     return _raw(spark, root).groupBy("source_file").agg(
         F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("symbols")
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.operators import responses as resp
+from tickvault.session import fresh_dir
+from tickvault.sources import quotes as sources
 from tickvault.sources.tables import read_table
 
 
@@ -57,3 +59,16 @@ def dedupe_watchlist(spark: SparkSession, root: str) -> DataFrame:
 def build_request_urls(spark: SparkSession, root: str) -> DataFrame:
     """The request address of every watchlist row, without any access key."""
     return resp.build_request_urls(_watchlist(spark, root))
+
+
+def fetch_with_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Asks for each watched series until the service gives a final answer; the received responses stand for it.
+
+    Requests that stay unanswered are written to ``unanswered``, beside the stored answers.
+    """
+    work = fresh_dir(spark, "retries")
+    requests = read_table(spark, root, "watchlist").select("request_id", "run_id", "symbol")
+    answers = sources.recorded_answers(read_table(spark, root, "quote_responses"))
+    found = sources.fetch_with_retries(requests, answers, work + "/answers", wait=0)
+    found.where("not answered").drop("body").write.parquet(work + "/unanswered")
+    return found.select("request_id", "run_id", "symbol", "attempts", "answered", "body")

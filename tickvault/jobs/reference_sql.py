@@ -600,3 +600,36 @@ missing AS (
 )
 SELECT m.stock_id, s.symbol, min(m.date) AS first_missing, max(m.date) AS last_missing, count(*) AS missing_days
 FROM missing m JOIN stock_table s USING (stock_id) GROUP BY m.stock_id, s.symbol, m.gap"""
+
+BAR_VERSIONS = f"""
+WITH {RAW_TYPED},
+landings AS (
+  SELECT * REPLACE (coalesce(volume, 0) AS volume) FROM typed_raw
+  QUALIFY row_number() OVER (PARTITION BY symbol, date, landed_at ORDER BY
+    open NULLS LAST, high NULLS LAST, low NULLS LAST, close NULLS LAST, coalesce(volume, 0)) = 1),
+told AS (
+  SELECT *, lag([open, high, low, close, volume]) OVER w IS DISTINCT FROM [open, high, low, close, volume] AS fresh
+  FROM landings WINDOW w AS (PARTITION BY symbol, date ORDER BY landed_at))
+SELECT symbol, date, open, high, low, close, volume, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY symbol, date ORDER BY landed_at) AS valid_to
+FROM told WHERE fresh"""
+
+# Without the keys, which the order of the loads decides.
+LOAD_WHOLE_FILES = f"""
+WITH files AS (
+  SELECT source_file, min(landed_at) AS turn FROM raw_bars GROUP BY source_file HAVING count({fault()}) = 0),
+bars AS ({typed('raw_bars', 'source_file')}),
+firsts AS (
+  SELECT * REPLACE (coalesce(volume, 0) AS volume) FROM bars JOIN files USING (source_file)
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY turn, source_file,
+    open NULLS LAST, high NULLS LAST, low NULLS LAST, close NULLS LAST, coalesce(volume, 0)) = 1)
+SELECT symbol, date, open, high, low, close, volume, source_file FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM price_table p JOIN stock_table s USING (stock_id) WHERE s.symbol = f.symbol AND p.date = f.date)"""
+
+FETCH_WITH_RETRIES = """
+WITH judged AS (
+  SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Note') END, false) AS final
+  FROM quote_responses WHERE attempt <= 4),
+ends AS (SELECT request_id, min(attempt) AS attempt FROM judged WHERE final GROUP BY request_id)
+SELECT w.request_id, w.run_id, w.symbol, CAST(coalesce(e.attempt, 4) AS INTEGER) AS attempts, e.attempt IS NOT NULL AS answered, j.body
+FROM watchlist w LEFT JOIN ends e USING (request_id) LEFT JOIN judged j ON j.request_id = e.request_id AND j.attempt = e.attempt"""

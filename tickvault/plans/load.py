@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,17 @@ from tickvault.sources.files import new_run_id
 from tickvault.sources.snapshots import latest_batch_rows, read_snapshots, rows_of_files, run_files
 
 
+def _claiming(plan: Callable) -> Callable:
+    """Makes a plan claim its warehouse before anything else, so that a refused run changes nothing."""
+
+    @wraps(plan)
+    def run(warehouse: Warehouse, *args, **options):
+        with warehouse.claim():
+            return plan(warehouse, *args, **options)
+
+    return run
+
+
 def typed_batch(rows: DataFrame, keep=()) -> DataFrame:
     """Typed, volume-filled bars of text rows (rows that do not type are dropped)."""
     typed = type_bars(rows.select(*BAR_COLUMNS, *keep))
@@ -100,6 +113,7 @@ def prepare_batch(
     return batch.observe(offered, F.count(F.lit(1)).alias("keys"))
 
 
+@_claiming
 def load_snapshot(
     warehouse: Warehouse,
     listing: DataFrame,
@@ -140,8 +154,9 @@ def load_snapshot(
     return result
 
 
+@_claiming
 def first_load(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> LoadResult:
-    """Builds the warehouse from the whole landed history.
+    """Loads the whole landed history, into an empty warehouse or beside what it holds.
 
     Per (symbol, date) the row that landed first wins (ties: smallest measures,
     nulls last); the checkpoint gets each symbol's greatest date.
@@ -154,17 +169,43 @@ def first_load(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None)
     return warehouse.load(batch, run_id, marks="all")
 
 
+@_claiming
+def load_whole_files(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> tuple[LoadResult, DataFrame]:
+    """Loads each landed file completely or not at all; returns what was added and the refused files.
+
+    A file is refused when one of its rows does not type: it adds neither facts nor symbols, its faulty rows go to
+    the quarantine, and the report has ``source_file, rows, faulty_rows`` and ``reason``, the faults' columns. Of the
+    others, the one that landed first decides on a (symbol, date), and within it the smallest measures. The facts
+    keep their ``source_file``.
+    """
+    run_id = run_id or new_run_id()
+    rows = raw.select(*BAR_COLUMNS, "source_file", "landed_at")
+    fault = first_fault()
+    files = rows.groupBy("source_file").agg(
+        F.min("landed_at").alias("file_landed_at"),
+        F.count("*").alias("rows"),
+        F.count(fault).alias("faulty_rows"),
+        F.array_join(F.array_sort(F.collect_set(fault)), ", ").alias("reason"),
+    ).checkpoint()
+    warehouse.append_quarantine(quarantined_bars(rows.drop("landed_at")), run_id)
+    accepted = files.where("faulty_rows = 0").select("source_file", F.struct("file_landed_at", "source_file").alias("turn"))
+    bars = typed_batch(rows.join(accepted, "source_file"), keep=("source_file", "turn"))
+    result = warehouse.load(first_landed(bars, landed="turn").drop("turn"), run_id, marks="all")
+    return result, files.where("faulty_rows > 0").select("source_file", "rows", "faulty_rows", "reason")
+
+
+@_claiming
 def apply_corrections(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     """Restates the stored facts that later landed ``bars`` correct; returns the facts changed.
 
     No fact is added or removed, and applying the same bars again changes nothing.
     """
-    with warehouse.claim():
-        changed = corrected_prices(bars, warehouse.stocks(), warehouse.prices()).checkpoint()
-        warehouse.restate_prices(changed)
+    changed = corrected_prices(bars, warehouse.stocks(), warehouse.prices()).checkpoint()
+    warehouse.restate_prices(changed)
     return changed
 
 
+@_claiming
 def rebuild(warehouse: Warehouse, store: str) -> LoadResult:
     """Builds ``warehouse`` from the CSV files of every complete run under the folder ``store``.
 
@@ -179,6 +220,7 @@ def rebuild(warehouse: Warehouse, store: str) -> LoadResult:
     return warehouse.load(batch, run_id, marks="all")
 
 
+@_claiming
 def seed_checkpoint(warehouse: Warehouse, stocks: DataFrame, prices: DataFrame, text_file: str) -> DataFrame:
     """Starts the checkpoint of ``warehouse`` from an older loader's; returns the marks appended.
 
@@ -201,6 +243,7 @@ def seed_checkpoint(warehouse: Warehouse, stocks: DataFrame, prices: DataFrame,
     return marks
 
 
+@_claiming
 def replay_runs(
     warehouse: Warehouse,
     listing: DataFrame,
