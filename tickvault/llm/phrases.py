@@ -22,6 +22,7 @@ TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 BREAKS = frozenset(b".,;:!?\n\v\f\r")
 BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 28
+SLICE_BYTES = 12_000_000  # the larger a slice, the fewer runs are written out several times
 NO_LANGUAGE = "und"
 SCHEMA = "lang string, phrase string, size int, n long, doc_id long"
 
@@ -37,6 +38,7 @@ class Runs:
             tokens.append(b"\n")
             ends.append(len(tokens))
         coded = pa.array(tokens, pa.binary()).dictionary_encode()
+        del tokens
         self.words = coded.dictionary.to_pylist()
         self.codes = coded.indices.to_numpy()
         self.texts = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
@@ -47,8 +49,8 @@ class Runs:
         lang_hash = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang in self.langs], dtype=np.uint64)
         self.lang_hash = lang_hash[self.texts]
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], dtype=np.uint64)[self.codes]
-        self.powers = np.cumprod(np.full(len(tokens), BASE, dtype=np.uint64))
-        self.inverse = np.cumprod(np.full(len(tokens), pow(BASE, -1, 1 << 64), dtype=np.uint64))
+        self.powers = np.cumprod(np.full(len(self.codes), BASE, dtype=np.uint64))
+        self.inverse = np.cumprod(np.full(len(self.codes), pow(BASE, -1, 1 << 64), dtype=np.uint64))
         self.prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * self.powers, dtype=np.uint64)))
 
     def whole(self, size: int) -> np.ndarray:
@@ -88,7 +90,7 @@ class Runs:
 
 def _map_runs(docs: DataFrame, work: Callable[[Runs], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             yield from work(Runs(batch))
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "lang", "text").mapInArrow(run, schema)
@@ -105,7 +107,9 @@ def _frequent_bits(docs: DataFrame, longest: int, least: int) -> np.ndarray:
         keys, n = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["fingerprint", "n"])
 
-    counts = _map_runs(docs, count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    # Most fingerprints are rare, so counting them before the shuffle as well would cost more than it saves.
+    counts = _map_runs(docs, count, "fingerprint long, n long").repartition("fingerprint")
+    counts = counts.groupBy("fingerprint").agg(F.sum("n").alias("n"))
     place = F.col("fingerprint").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     frequent = counts.where(F.col("n") >= least).select(place.alias("place"))
     bits = F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))")
