@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -22,7 +23,7 @@ TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 BREAKS = frozenset(b".,;:!?\n\v\f\r")
 BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 28
-SLICE_BYTES = 12_000_000  # the larger a slice, the fewer runs are written out several times
+SLICE_BYTES = 8_000_000  # the larger a slice, the fewer runs are written out several times
 NO_LANGUAGE = "und"
 SCHEMA = "lang string, phrase string, size int, n long, doc_id long"
 
@@ -69,8 +70,9 @@ class Runs:
 
         Runs of one fingerprint are compared with the first of them word by word; others are listed one by one.
         """
-        _, first, which, n = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
-        first = starts[first]
+        which, found = pd.factorize(prints)
+        first, n = np.zeros(len(found), dtype=np.int64), np.bincount(which, minlength=len(found))
+        first[which[::-1]] = starts[::-1]  # the last one written is the first in the text
         other = np.zeros(len(starts), dtype=bool)
         for k in range(size):
             other |= self.codes[starts + k] != self.codes[first[which] + k]
