@@ -23,7 +23,6 @@ TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 BREAKS = frozenset(b".,;:!?\n\v\f\r")
 BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 28
-SLICE_BYTES = 8_000_000  # the larger a slice, the fewer runs are written out several times
 NO_LANGUAGE = "und"
 SCHEMA = "lang string, phrase string, size int, n long, doc_id long"
 
@@ -40,16 +39,16 @@ class Runs:
             ends.append(len(tokens))
         coded = pa.array(tokens, pa.binary()).dictionary_encode()
         del tokens
-        self.words = coded.dictionary.to_pylist()
+        words, self.words = coded.dictionary.to_pylist(), coded.dictionary.cast(pa.string())
         self.codes = coded.indices.to_numpy()
         self.texts = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
         self.ids = batch.column("doc_id")
-        breaks = np.array([len(w) == 1 and w[0] in BREAKS for w in self.words])[self.codes]
+        breaks = np.array([len(w) == 1 and w[0] in BREAKS for w in words])[self.codes]
         self.broken = np.concatenate(([0], np.cumsum(breaks)))
         self.langs = pc.fill_null(batch.column("lang"), NO_LANGUAGE).to_pylist()
         lang_hash = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang in self.langs], dtype=np.uint64)
         self.lang_hash = lang_hash[self.texts]
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], dtype=np.uint64)[self.codes]
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64)[self.codes]
         self.powers = np.cumprod(np.full(len(self.codes), BASE, dtype=np.uint64))
         self.inverse = np.cumprod(np.full(len(self.codes), pow(BASE, -1, 1 << 64), dtype=np.uint64))
         self.prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * self.powers, dtype=np.uint64)))
@@ -82,9 +81,9 @@ class Runs:
     def rows(self, starts: np.ndarray, size: int, n: np.ndarray) -> pa.RecordBatch:
         """The runs as rows of ``SCHEMA``."""
         texts = self.texts[starts]
-        codes = self.codes[starts[:, None] + np.arange(size)].tolist()
-        words = [b" ".join([self.words[c] for c in run]).decode() for run in codes]
-        columns = [pa.array(self.langs).take(pa.array(texts)), pa.array(words, pa.string())]
+        words = [self.words.take(pa.array(self.codes[starts + k])) for k in range(size)]
+        phrases = pc.binary_join_element_wise(*words, " ") if size else pa.array([""] * len(starts), pa.string())
+        columns = [pa.array(self.langs).take(pa.array(texts)), phrases]
         columns += [pa.array(np.full(len(starts), size, dtype=np.int32)), pa.array(n)]
         columns.append(self.ids.take(pa.array(texts)))
         return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n", "doc_id"])
@@ -92,7 +91,7 @@ class Runs:
 
 def _map_runs(docs: DataFrame, work: Callable[[Runs], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
+        for batch in text_slices(batches):
             yield from work(Runs(batch))
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "lang", "text").mapInArrow(run, schema)
