@@ -8,6 +8,7 @@ replaced; a job fails with a clear message when it is not set.
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -88,25 +89,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         source.close()
 
 
-def plain_path(spark: SparkSession, address: str) -> str:
-    """The path in an address whose special characters are encoded, as Spark reports input files."""
-    jvm = spark.sparkContext._jvm
-    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address)).toString()
-
+def first_lines(spark: SparkSession, addresses: list[str], threads: int = 16) -> list[tuple[str, str | None]]:
+    """``(path, first line that is not blank)`` of text files, given by their encoded addresses.
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file that is not blank, or None; compressed files are opened by their suffix."""
+    Only the beginning of each file is read; compressed files are opened by their suffix.
+    """
     jvm = spark.sparkContext._jvm
-    fs, p = _fs(spark, path)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
-    source = fs.open(p) if codec is None else codec.createInputStream(fs.open(p))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8"))
-    try:
-        while (line := reader.readLine()) is not None and not line.strip():
-            pass
-        return line
-    finally:
-        reader.close()
+    address_of, path_of = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path  # looked up once, as that takes long
+    lines_of, text_of = jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def read(address: str) -> tuple[str, str | None]:
+        path = path_of(address_of(address))
+        source, codec = path.getFileSystem(conf).open(path), codecs.getCodec(path)
+        reader = lines_of(text_of(source if codec is None else codec.createInputStream(source), "UTF-8"))
+        try:
+            while (line := reader.readLine()) is not None and not line.strip():
+                pass
+            return path.toString(), line
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(read, addresses))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:

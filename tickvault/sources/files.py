@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickvault.schemas import BAR_COLUMNS, RUN_ID_STRFTIME
-from tickvault.session import first_line, path_exists, plain_path, write_marker
+from tickvault.session import first_lines, path_exists, write_marker
 
-HEADER_THREADS = 16
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -78,20 +76,13 @@ def write_csv(df: DataFrame, path: str, columns: list[str] = BAR_COLUMNS, mode:
     _as_text(df, columns).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names in the first line of a CSV file; none if it is empty."""
-    line = first_line(spark, path)
-    return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
-
-
 def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files under ``path``, grouped by their headers. Only the first line of each is read; empty ones are left out."""
-    files = [plain_path(spark, file) for file in spark.read.format("text").load(path).inputFiles()]
+    """The CSV files under ``path``, grouped by the column names in their first lines. Empty files are left out."""
+    found = spark.read.format("text").option("recursiveFileLookup", "true").load(path).inputFiles()
     groups: dict[tuple[str, ...], list[str]] = {}
-    with ThreadPoolExecutor(HEADER_THREADS) as pool:
-        for file, header in zip(files, pool.map(lambda file: _header(spark, file), files), strict=True):
-            if header:
-                groups.setdefault(header, []).append(file)
+    for file, line in first_lines(spark, found):
+        if line:
+            groups.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]))), []).append(file)
     return groups
 
 
@@ -117,7 +108,7 @@ def read_csv_strings(
             raise MissingColumns(f"no header with the columns {', '.join(missing)} in {', '.join(files[:5])}")
         by_place = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
         named = [F.col(f"_{header.index(c)}").alias(c) for c in columns]
-        parts.append(spark.read.schema(by_place).options(**_READ_OPTIONS).csv(files).select(*named, *kept))
+        parts.append(spark.read.schema(by_place).options(**_READ_OPTIONS, recursiveFileLookup="true").csv(files).select(*named, *kept))
     if parts:
         return reduce(DataFrame.union, parts)
     times = {file: "string", modified: "timestamp"}
