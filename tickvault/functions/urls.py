@@ -7,10 +7,12 @@ encoded), so its output is adjusted with three literal replacements. The access
 key never enters a column: a transport adds it when it sends the request.
 """
 
+from urllib.parse import quote, urlencode
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickvault.schemas import DEFAULT_OUTPUTSIZE
+from tickvault.schemas import DEFAULT_FUNCTION, DEFAULT_OUTPUTSIZE
 
 DEFAULT_ENDPOINT = "https://quotes.example.invalid/query"
 
@@ -41,3 +43,9 @@ def request_url(
         F.lit("&outputsize="),
         percent_encode(size),
     )
+
+
+def series_address(symbol: str, endpoint: str = DEFAULT_ENDPOINT) -> str:
+    """The same address for the full daily series of one symbol, where no column is at hand."""
+    fields = {"function": DEFAULT_FUNCTION, "symbol": symbol, "outputsize": DEFAULT_OUTPUTSIZE}
+    return f"{endpoint}?{urlencode(fields, quote_via=quote, safe='')}"

@@ -633,3 +633,14 @@ WITH judged AS (
 ends AS (SELECT request_id, min(attempt) AS attempt FROM judged WHERE final GROUP BY request_id)
 SELECT w.request_id, w.run_id, w.symbol, CAST(coalesce(e.attempt, 4) AS INTEGER) AS attempts, e.attempt IS NOT NULL AS answered, j.body
 FROM watchlist w LEFT JOIN ends e USING (request_id) LEFT JOIN judged j ON j.request_id = e.request_id AND j.attempt = e.attempt"""
+
+# Exact numbers, which the estimates have to meet within 5% of all symbols of both runs.
+SYMBOL_TURNOVER = f"""
+WITH {SNAPSHOT_CTES},
+held AS (SELECT DISTINCT f.run_id, r.symbol FROM run_files f JOIN snapshot_rows r USING (path) WHERE r.symbol IS NOT NULL),
+pairs AS (SELECT DISTINCT a.run_id AS from_run, b.run_id AS to_run FROM complete_runs a JOIN complete_runs b ON a.run_id < b.run_id)
+SELECT from_run, to_run,
+  (SELECT CAST(count(*) AS DOUBLE) FROM held n WHERE n.run_id = to_run AND NOT EXISTS (SELECT 1 FROM held o WHERE o.run_id = from_run AND o.symbol = n.symbol)) AS gained,
+  (SELECT CAST(count(*) AS DOUBLE) FROM held o WHERE o.run_id = from_run AND NOT EXISTS (SELECT 1 FROM held n WHERE n.run_id = to_run AND o.symbol = n.symbol)) AS lost,
+  (SELECT CAST(count(*) AS DOUBLE) FROM held o JOIN held n USING (symbol) WHERE o.run_id = from_run AND n.run_id = to_run) AS kept
+FROM pairs"""

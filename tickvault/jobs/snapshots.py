@@ -12,6 +12,7 @@ from tickvault.plans.load import prepare_batch, typed_batch
 from tickvault.schemas import BAR_COLUMNS
 from tickvault.session import fresh_dir
 from tickvault.sources import snapshots as store
+from tickvault.sources import turnover
 from tickvault.sources.files import new_run_id
 from tickvault.sources.tables import read_table
 
@@ -165,3 +166,10 @@ def new_price_rows(spark: SparkSession, root: str) -> DataFrame:
     new = wh.assign_stock_ids(batch, stocks)
     keys = wh.stock_keys(stocks).unionByName(new.select("symbol", "stock_id"))
     return batch.join(keys, "symbol").select("stock_id", *BAR_COLUMNS)
+
+
+def symbol_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """How many symbols came and went between any two complete runs, estimated from a summary of each run."""
+    summaries = turnover.RunSummaries(spark, fresh_dir(spark, "turnover"))
+    summaries.add(_listing(spark, root), _rows(spark, root))
+    return turnover.symbol_turnover(summaries.read())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.bars import parse_bar_date
-from tickvault.schemas import BAR_COLUMNS, MAX_SYMBOL_LENGTH
+from tickvault.schemas import BAR_COLUMNS, MAX_SYMBOL_LENGTH, MEASURE_COLUMNS
 
 
 def null_profile(raw: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
@@ -158,3 +158,21 @@ def lost_corrections(bars: DataFrame, stocks: DataFrame, prices: DataFrame) -> D
     same = [F.col("stock_id") == F.col("s_stock_id"), F.col("date") == F.col("s_date")]
     same += [F.col(m).eqNullSafe(F.col("s_" + m)) for m in measures]
     return present.join(stored, same, "left_anti").select(*BAR_COLUMNS)
+
+
+def reconcile(bars: DataFrame, stocks: DataFrame, prices: DataFrame) -> DataFrame:
+    """The typed ``bars`` that the warehouse lacks (``missing``) or stores with other values (``different``).
+
+    ``bars`` has one row per symbol and date. A bar is stored if any fact of its symbol and date has its five
+    measures. Stored facts that ``bars`` lacks are no finding.
+    """
+    facts = prices.join(stocks.select("stock_id", "symbol"), "stock_id").select(
+        "symbol", "date", F.struct(*MEASURE_COLUMNS).alias("stored")
+    )
+    same = F.struct(*MEASURE_COLUMNS).eqNullSafe(F.col("stored"))
+    found = bars.where("symbol is not null").join(facts, ["symbol", "date"], "left")
+    found = found.groupBy("symbol", "date").agg(
+        F.count("stored").alias("facts"), F.max(same).alias("same"), F.first(F.struct(*MEASURE_COLUMNS)).alias("bar")
+    )
+    status = F.when(F.col("facts") == 0, "missing").when(~F.col("same"), "different")
+    return found.withColumn("status", status).where("status is not null").select("symbol", "date", "status", "bar.*")
