@@ -644,3 +644,14 @@ SELECT from_run, to_run,
   (SELECT CAST(count(*) AS DOUBLE) FROM held o WHERE o.run_id = from_run AND NOT EXISTS (SELECT 1 FROM held n WHERE n.run_id = to_run AND o.symbol = n.symbol)) AS lost,
   (SELECT CAST(count(*) AS DOUBLE) FROM held o JOIN held n USING (symbol) WHERE o.run_id = from_run AND n.run_id = to_run) AS kept
 FROM pairs"""
+
+RETURN_CORRELATIONS = """
+WITH firsts AS (
+  SELECT stock_id, date, CAST(close AS DOUBLE) AS close FROM price_table WHERE stock_id IN (SELECT stock_id FROM stock_table)
+  QUALIFY row_number() OVER (PARTITION BY stock_id, date ORDER BY id) = 1),
+changes AS (
+  SELECT stock_id, date, close / lag(close) OVER (PARTITION BY stock_id ORDER BY date) - 1 AS change FROM firsts WHERE close > 0)
+SELECT a.stock_id AS stock_a, b.stock_id AS stock_b, count(*) AS days,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.date = b.date AND a.stock_id < b.stock_id
+WHERE a.change IS NOT NULL AND b.change IS NOT NULL GROUP BY ALL HAVING count(*) >= 20"""
