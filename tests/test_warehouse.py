@@ -6,8 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tickvault.operators import quality
-from tickvault.operators.warehouse import Warehouse
+from tickvault.operators import quality, warehouse
+from tickvault.operators.warehouse import Warehouse, missing_facts
 from tickvault.plans.load import prepare_batch
 
 from test_bars import DIRTY, RAW
@@ -142,3 +142,24 @@ def test_daily_run_stage_counts_agree_with_its_results(spark, data_dir, scratch)
     assert counts["responses"] - counts["accepted"] == result.rejected.count()
     assert counts["facts_loaded"] == result.facts.count() == wh.prices().count()
     assert counts["snapshot_rows"] <= counts["raw_rows"] == counts["bars_after_cutoff"]
+
+
+def test_stored_facts_stay_in_place_when_a_small_batch_looks_for_its_keys(spark, monkeypatch, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send
+    try:
+        days = spark.range(40).selectExpr("id % 4 stock_id", "date_add(date'2024-01-01', int(id / 4)) date")
+        stored, batch = days.where("stock_id < 3").checkpoint(), days.where("stock_id > 1").checkpoint()
+        plans, found = [], []
+        for most in (warehouse.MOST_KEYS, 0):
+            monkeypatch.setattr(warehouse, "MOST_KEYS", most)
+            fresh = missing_facts(batch, stored)
+            found.append(sorted(map(tuple, fresh.collect())))
+            missing_facts(batch, stored).explain()
+            plans.append(capsys.readouterr().out)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found[0] == found[1] == sorted(map(tuple, batch.where("stock_id = 3").collect()))
+    # Read from the bottom up, the stored facts meet the keys of the batch before any shuffle.
+    assert "BroadcastHashJoin" in plans[0] and "BroadcastHashJoin" not in plans[1]
+    below = plans[0].split("BroadcastHashJoin")[1]
+    assert "Exchange hashpartitioning" not in below

@@ -50,6 +50,7 @@ MARKS = "load_marks"
 QUARANTINE = "quarantine"
 CLAIMS = "_claims"
 CLAIM_HOURS = 12.0
+MOST_KEYS = 1_000_000  # of 12 bytes each, sent to all tasks
 
 YEAR = StructField("year", IntegerType())
 _STORED_PRICE_SCHEMA = StructType([*PRICE_SCHEMA.fields, YEAR])
@@ -139,13 +140,16 @@ def stored_price_keys(
 def missing_facts(keyed: DataFrame, prices: DataFrame, bars: DataFrame | None = None) -> DataFrame:
     """Keyed bars whose (stock_id, date) the fact table does not hold.
 
-    Only the years that the bars are of are read: one late bar does not open all years since. ``bars`` may give
-    a stored table with the same dates, which is cheaper to look through than ``keyed``.
+    Only the years that the bars are of are read: one late bar does not open all years since. The keys of up to
+    ``MOST_KEYS`` bars go to all tasks, so that of the stored facts only those found again are shuffled. ``bars`` may
+    give a stored table with the same dates and no fewer rows, which is cheaper to look through than ``keyed``.
     """
     years = F.collect_set(F.year("date")).alias("years")
     dates = keyed if bars is None else bars
-    bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), years).collect()[0]
+    bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), years, F.count("*").alias("n")).collect()[0]
     stored = stored_price_keys(prices, bounds["lo"], bounds["hi"], sorted(bounds["years"]))
+    if bounds["n"] <= MOST_KEYS:
+        stored = stored.join(F.broadcast(keyed.select("stock_id", "date")), ["stock_id", "date"], "left_semi")
     return keyed.join(stored, ["stock_id", "date"], "left_anti")
 
 
