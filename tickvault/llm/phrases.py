@@ -23,6 +23,7 @@ TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 BREAKS = frozenset(b".,;:!?\n\v\f\r")
 BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 28
+COUNTED_BITS = 48  # of a fingerprint; the other bits of a number hold how often it occurs
 NO_LANGUAGE = "und"
 SCHEMA = "lang string, phrase string, size int, n long, doc_id long"
 
@@ -101,16 +102,22 @@ def _frequent_bits(docs: DataFrame, longest: int, least: int) -> np.ndarray:
     """A bitmap of the fingerprints of runs up to ``longest`` words that occur ``least`` times.
 
     Its size is fixed. As it fills up, the second pass writes out more runs than it must, but it never loses one.
+    The same holds for runs whose fingerprints differ only beyond ``COUNTED_BITS``: they are counted together.
     """
+    own, most = (1 << COUNTED_BITS) - 1, (1 << 63 - COUNTED_BITS) - 1
+    if least > most:
+        raise ValueError(f"phrases are counted up to {most} a slice, so least cannot be more")
 
     def count(runs: Runs) -> Iterator[pa.RecordBatch]:
         found = [runs.fingerprints(runs.whole(size), size) for size in range(1, longest + 1)]
-        keys, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["fingerprint", "n"])
+        keys, n = np.unique(np.concatenate(found) & np.uint64(own), return_counts=True)
+        counted = keys.view(np.int64) | np.minimum(n, most) << COUNTED_BITS
+        yield pa.RecordBatch.from_arrays([pa.array(counted)], names=["counted"])
 
     # Most fingerprints are rare, so counting them before the shuffle as well would cost more than it saves.
-    counts = _map_runs(docs, count, "fingerprint long, n long").repartition("fingerprint")
-    counts = counts.groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    fingerprint = F.col("counted").bitwiseAND(F.lit(own))
+    counts = _map_runs(docs, count, "counted long").repartition(fingerprint)
+    counts = counts.groupBy(fingerprint.alias("fingerprint")).agg(F.sum(F.shiftright("counted", COUNTED_BITS)).alias("n"))
     place = F.col("fingerprint").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     frequent = counts.where(F.col("n") >= least).select(place.alias("place"))
     bits = F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))")
