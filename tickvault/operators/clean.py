@@ -77,26 +77,16 @@ def text_variant_duplicates(raw: DataFrame) -> DataFrame:
 
 def clean_report(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Per landed file: rows read, rows that do not type, volumes filled, distinct bars kept."""
-    typed = type_bars(raw.select(*BAR_COLUMNS, file_col))
+    typed = type_bars(raw.select(*BAR_COLUMNS, file_col)).withColumn("_filled", F.col("volume").isNull())
     good = F.col("fault").isNull()
-    counts = typed.groupBy(file_col).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~good).alias("rows_bad"),
-        F.count_if(good & F.col("volume").isNull()).alias("volumes_filled"),
+    bars = fill_volume(typed).groupBy(file_col, *BAR_COLUMNS, "fault").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_filled").alias("_filled")
     )
-    kept = (
-        fill_volume(typed.where(good))
-        .select(file_col, *BAR_COLUMNS)
-        .dropDuplicates()
-        .groupBy(file_col)
-        .agg(F.count(F.lit(1)).alias("bars_kept"))
-    )
-    return counts.join(kept, file_col, "left").select(
-        file_col,
-        "rows_read",
-        "rows_bad",
-        "volumes_filled",
-        F.coalesce("bars_kept", F.lit(0)).cast("bigint").alias("bars_kept"),
+    return bars.groupBy(file_col).agg(
+        F.sum("_rows").alias("rows_read"),
+        F.sum(F.when(good, 0).otherwise(F.col("_rows"))).alias("rows_bad"),
+        F.sum(F.when(good, F.col("_filled")).otherwise(0)).alias("volumes_filled"),
+        F.count_if(good).alias("bars_kept"),
     )
 
 

@@ -146,18 +146,11 @@ def lost_corrections(bars: DataFrame, stocks: DataFrame, prices: DataFrame) -> D
     """
     from tickvault.operators.warehouse import stock_keys
 
-    measures = ["open", "high", "low", "close", "volume"]
     keyed = bars.select(*BAR_COLUMNS).dropDuplicates().join(stock_keys(stocks), "symbol")
-    stored = prices.select(
-        F.col("stock_id").alias("s_stock_id"),
-        F.col("date").alias("s_date"),
-        *[F.col(m).alias("s_" + m) for m in measures],
-    )
-    stored_keys = prices.select("stock_id", "date").distinct()
-    present = keyed.join(stored_keys, ["stock_id", "date"], "left_semi")
-    same = [F.col("stock_id") == F.col("s_stock_id"), F.col("date") == F.col("s_date")]
-    same += [F.col(m).eqNullSafe(F.col("s_" + m)) for m in measures]
-    return present.join(stored, same, "left_anti").select(*BAR_COLUMNS)
+    stored = prices.select("stock_id", "date", F.struct(*MEASURE_COLUMNS).alias("stored"))
+    same = F.struct(*MEASURE_COLUMNS).eqNullSafe(F.col("stored")).alias("same")
+    found = keyed.join(stored, ["stock_id", "date"]).select("stock_id", *BAR_COLUMNS, same)
+    return found.groupBy("stock_id", *BAR_COLUMNS).agg(F.max("same").alias("same")).where("not same").select(*BAR_COLUMNS)
 
 
 def reconcile(bars: DataFrame, stocks: DataFrame, prices: DataFrame) -> DataFrame:
