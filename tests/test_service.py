@@ -60,6 +60,19 @@ def test_recorded_service_gives_every_answer_of_the_wanted_symbols(spark, scratc
     assert ask_service(answers.where("false"), "recorded").count() == 0
 
 
+def test_each_task_asks_for_neighbouring_symbols(spark, scratch):
+    """A made-up service that answers with the first and last symbol of those asked for together."""
+
+    def ends(symbols):
+        if symbols:
+            yield None, 1, max(symbols), 200, min(symbols), None, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    offer_service(spark, ends, "made_up_ends")
+    wanted = spark.range(1000).selectExpr("format_string('%03d', (id * 7) % 1000) symbol")
+    found = sorted((r.body, r.symbol) for r in ask_service(wanted, "made_up_ends", tasks=4).collect())
+    assert len(found) > 2 and all(last < first for (_, last), (first, _) in zip(found, found[1:]))
+
+
 def test_addresses_agree(spark):
     symbols = ["AAA", "A B*~", "é&=/", ""]
     rows = spark.createDataFrame([(s, "TIME_SERIES_DAILY", None) for s in symbols], "symbol string, function string, outputsize string")

@@ -65,7 +65,8 @@ class LiveAnswers:
 class RecordedAnswers:
     """Gives all answers that a Parquet folder of responses holds for the symbols.
 
-    Only the parts of the folder that can hold them are read, so store the responses sorted by symbol.
+    Only the parts of the folder that can hold them are read, one Parquet row group after the other, so store the
+    responses sorted by symbol and in small row groups.
     """
 
     def __init__(self, folder: str):
@@ -75,7 +76,8 @@ class RecordedAnswers:
         if symbols:
             symbol = ds.field("symbol")
             wanted = (symbol >= min(symbols)) & (symbol <= max(symbols)) & symbol.isin(symbols)
-            found = _dataset(self.folder).to_batches(columns=_ARROW_COLUMNS.names, filter=wanted, batch_size=256, batch_readahead=1)
+            one = {"batch_size": 256, "batch_readahead": 1, "fragment_readahead": 1}
+            found = _dataset(self.folder).to_batches(columns=_ARROW_COLUMNS.names, filter=wanted, **one)
             yield from (batch.cast(_ARROW_COLUMNS) for batch in found if batch.num_rows)
 
 
@@ -135,9 +137,12 @@ def offer_service(spark: SparkSession, answers, name: str = "quotes") -> None:
 
 
 def ask_service(wanted: DataFrame, name: str = "quotes", tasks: int | None = None) -> DataFrame:
-    """The answers of a service for each distinct ``symbol`` of ``wanted``; null is not asked for."""
+    """The answers of a service for each distinct ``symbol`` of ``wanted``; null is not asked for.
+
+    A task asks for symbols that follow each other, so that a service which keeps them in order reads each part once.
+    """
     spark = wanted.sparkSession
     folder = fresh_dir(spark, "wanted")
     symbols = wanted.select("symbol").where("symbol is not null").distinct()
-    symbols.repartition(tasks or spark.sparkContext.defaultParallelism).write.parquet(folder)
+    symbols.repartitionByRange(tasks or spark.sparkContext.defaultParallelism, "symbol").write.parquet(folder)
     return spark.read.format(name).load(folder)
