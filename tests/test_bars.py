@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tickvault.functions.bars import parse_date_text, quarantined_bars, typed_bars
+from tickvault.functions.bars import parse_bar_date, parse_date_text, quarantined_bars, typed_bars
 from tickvault.operators import clean, quality
 from tickvault.operators.ids import number_rows
 from tickvault.operators.responses import build_request_urls
@@ -139,3 +139,11 @@ def test_clean_run_observes_null_counts_while_writing(spark, scratch):
     profile = {r["column_name"]: r["null_count"] for r in quality.null_profile(raw).collect()}
     assert result.null_counts == profile
     assert read_csv_strings(spark, result.path).count() == result.bars.count()
+
+
+def test_bar_dates_are_real_days_and_read_without_a_date_format(spark):
+    """A format parser makes the typing code too large for the JVM to compile, which triples its time."""
+    texts = {"2024-02-29 00:00:00": "2024-02-29", "1582-10-10": "1582-10-10", "2023-02-29": None, "2024-13-01": None, "2024-2-1": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "date string").select("date", parse_bar_date("date").cast("string").alias("day"))
+    assert dict(map(tuple, rows.collect())) == texts
+    assert "gettimestamp" not in rows._jdf.queryExecution().optimizedPlan().toString()
