@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tickvault.functions.bars import parse_bar_date, parse_date_text, quarantined_bars, typed_bars
+from tickvault.functions.bars import parse_bar_date, parse_date_text, quarantined_bars, type_bars, typed_bars
 from tickvault.operators import clean, quality
 from tickvault.operators.ids import number_rows
 from tickvault.operators.responses import build_request_urls
@@ -147,3 +147,9 @@ def test_bar_dates_are_real_days_and_read_without_a_date_format(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "date string").select("date", parse_bar_date("date").cast("string").alias("day"))
     assert dict(map(tuple, rows.collect())) == texts
     assert "gettimestamp" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_text_is_parsed_once(spark):
+    """The fault of a row is worked out from its typed values, not from its texts again."""
+    plan = type_bars(spark.createDataFrame(DIRTY + BAD, RAW))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"RLIKE({c}#") for c in BAR_COLUMNS[:6]] == [1] * 6
